@@ -1,0 +1,27 @@
+"""Join helpers that choose broadcast only for sides with a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped whole to every task.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a table
+    that turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a lookup table for broadcast when its size is proven small.
+
+    Beyond the bound the table is returned unchanged and Spark plans a
+    shuffled join, with adaptive execution splitting skewed keys.
+    """
+    return F.broadcast(df) if bounded_rows(df, max_rows) else df
