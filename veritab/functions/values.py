@@ -105,6 +105,13 @@ def as_number(c: Column, data_type: DataType) -> Column:
     return c.cast("double")
 
 
+def canonical_value(c: Column, data_type: DataType) -> Column:
+    """The value with floating zero normalised, so 0.0 and -0.0 hash and compare as one."""
+    if is_floating_type(data_type) and not isinstance(data_type, DecimalType):
+        return F.when(c == 0, F.lit(0.0).cast(data_type)).otherwise(c)
+    return c
+
+
 def canonical_text(c: Column, data_type: DataType) -> Column:
     """A text form of a value that is equal exactly when the values are equal.
 
