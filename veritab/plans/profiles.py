@@ -247,3 +247,78 @@ def tag_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def presentation_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_suggestions(spark, tables_dir, "pre")
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) for the
+# exact per-column reports, generated from the declared table schemas.
+
+
+def _columns_sql(kinds, statement: Callable[[str, str, str], str]) -> str:
+    """``UNION ALL`` of one statement per column of the given kinds (all kinds if None)."""
+    from veritab.operators.profile import type_kind
+    from veritab.plans.tables import SCHEMAS
+
+    parts = []
+    for table in PROFILED_TABLES:
+        for field in SCHEMAS[table].fields:
+            if kinds is None or type_kind(field.dataType) in kinds:
+                label = f"'{table}' AS table_name, '{field.name}' AS column_name"
+                parts.append(statement(table, f'"{field.name}"', label))
+    return "\nUNION ALL\n".join(parts)
+
+
+INTEGRAL_SQL_PATTERN = "[+-]?[0-9]+"
+FRACTIONAL_SQL_PATTERN = "[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)"
+
+COLUMN_COMPLETENESS_SQL = _columns_sql(
+    None,
+    lambda t, c, label: f"SELECT {label}, CAST(count(*) AS BIGINT) AS n_rows, CAST(count({c}) AS BIGINT) AS n_present, "
+    f"CASE WHEN count(*) > 0 THEN count({c}) / count(*) END AS completeness FROM {t}",
+)
+
+COLUMN_MIN_MAX_SQL = _columns_sql(
+    ("integer", "floating"),
+    lambda t, c, label: f"SELECT {label}, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value FROM {t}",
+)
+
+COLUMN_NUMERIC_STATS_SQL = _columns_sql(
+    ("integer", "floating"),
+    lambda t, c, label: f"SELECT {label}, CAST(count({c}) AS BIGINT) AS n_values, CAST(min({c}) AS DOUBLE) AS min_value, "
+    f"CAST(max({c}) AS DOUBLE) AS max_value, avg(CAST({c} AS DOUBLE)) AS mean_value, "
+    f"sum(CAST({c} AS DOUBLE)) AS sum_value, stddev_pop(CAST({c} AS DOUBLE)) AS stddev_value FROM {t}",
+)
+
+
+def _inferred_sql(t: str, c: str, label: str) -> str:
+    integral = f"regexp_full_match({c}, '{INTEGRAL_SQL_PATTERN}')"
+    fractional = f"regexp_full_match({c}, '{FRACTIONAL_SQL_PATTERN}')"
+    return (
+        f"SELECT {label}, n_integral, n_fractional, n_boolean, n_string, "
+        "CASE WHEN n_integral + n_fractional + n_boolean + n_string = 0 THEN 'Unknown' "
+        "WHEN n_fractional + n_boolean + n_string = 0 THEN 'Integral' "
+        "WHEN n_boolean + n_string = 0 THEN 'Fractional' "
+        "WHEN n_integral + n_fractional + n_string = 0 THEN 'Boolean' ELSE 'String' END AS detected_type "
+        "FROM (SELECT "
+        f"CAST(count(*) FILTER (WHERE {integral}) AS BIGINT) AS n_integral, "
+        f"CAST(count(*) FILTER (WHERE {fractional} AND NOT {integral}) AS BIGINT) AS n_fractional, "
+        f"CAST(count(*) FILTER (WHERE {c} IN ('true', 'false')) AS BIGINT) AS n_boolean, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {fractional} AND {c} NOT IN ('true', 'false')) AS BIGINT) AS n_string "
+        f"FROM {t}) AS classes"
+    )
+
+
+COLUMN_INFERRED_TYPES_SQL = _columns_sql(("string",), _inferred_sql)
+
+COLUMN_DISTINCT_EXACT_SQL = _columns_sql(
+    None,
+    lambda t, c, label: f"SELECT {label}, CAST(count(*) AS BIGINT) AS n_distinct, "
+    "CAST(count(*) FILTER (WHERE n = 1) AS BIGINT) AS n_unique "
+    f"FROM (SELECT {c}, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}) AS counted",
+)
+
+COLUMN_HISTOGRAMS_SQL = _columns_sql(
+    ("string", "integer"),
+    lambda t, c, label: f"SELECT {label}, CAST({c} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS n_value, "
+    f"count(*) / (SELECT count(*) FROM {t}) AS ratio FROM {t} GROUP BY {c} "
+    f"HAVING (SELECT count(DISTINCT {c}) FROM {t}) <= 120",
+)

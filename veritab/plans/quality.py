@@ -18,6 +18,7 @@ from veritab.operators.verify import verify
 from veritab.plans.facts import KEY_TAGS
 from veritab.plans.jobs import profile_datasets, quarantine_split
 from veritab.plans.profiles import suggestions, union_all
+from veritab.plans import suites as suites_sql
 from veritab.plans.suites import numbers_suite, submissions_suite
 from veritab.plans.tables import DATASETS, PROFILED_TABLES, read_table
 from veritab.sources.catalog import fresh_folder, replace_table
@@ -257,3 +258,55 @@ def profile_tables(spark: SparkSession, tables_dir: str, out_root: str | None =
     """Profile the four datasets in one run, each under ``<dataset>/profile/<run_id>``."""
     tables = {DATASETS[t]: read_table(spark, tables_dir, t) for t in PROFILED_TABLES}
     return profile_datasets(tables, out_root or fresh_folder(spark, "profiles"), run_id)
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables).
+
+DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {t}) AS d) AS n_distinct, "
+    f"CAST(count(*) AS BIGINT) - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {t}) AS d) AS n_repeats FROM {t}"
+    for t in ("sub", "num", "tag", "pre", "sic")
+)
+
+DUPLICATE_FACT_KEYS_SQL = """
+SELECT adsh, tag, version, ddate, qtrs, uom, coreg, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT value) AS BIGINT) AS n_values, count(DISTINCT value) > 1 AS conflicting
+FROM num GROUP BY adsh, tag, version, ddate, qtrs, uom, coreg HAVING count(*) >= 2
+"""
+
+TAG_CASE_CONFLICTS_SQL = """
+WITH used AS (SELECT tag, count(*) AS n_rows FROM num WHERE tag IS NOT NULL GROUP BY tag),
+catalog AS (SELECT DISTINCT tag FROM tag WHERE tag IS NOT NULL)
+SELECT u.tag AS num_tag, list_sort(list_distinct(list(c.tag))) AS catalog_tags, CAST(u.n_rows AS BIGINT) AS n_rows
+FROM used u JOIN catalog c ON lower(u.tag) = lower(c.tag)
+WHERE u.tag NOT IN (SELECT tag FROM catalog)
+GROUP BY u.tag, u.n_rows
+"""
+
+UNDEFINED_TAGS_SQL = """
+SELECT n.tag, n.version, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT n.adsh) AS BIGINT) AS n_filings
+FROM num n
+WHERE n.tag IS NOT NULL AND n.version IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM tag t WHERE t.tag = n.tag AND t.version = n.version)
+GROUP BY n.tag, n.version
+"""
+
+
+def _completeness_by_quarter_sql() -> str:
+    from veritab.plans.suites import FILED_QUARTER_SQL
+    from veritab.plans.tables import NUM_SCHEMA
+
+    quarters = f"(SELECT DISTINCT adsh, {FILED_QUARTER_SQL} AS filed_quarter FROM sub)"
+    parts = [
+        f"SELECT q.filed_quarter, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
+        f'CAST(count(n."{c}") AS BIGINT) AS n_present, count(n."{c}") / count(*) AS completeness '
+        f"FROM num n LEFT JOIN {quarters} AS q ON n.adsh = q.adsh GROUP BY q.filed_quarter"
+        for c in NUM_SCHEMA.fieldNames()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+COMPLETENESS_BY_QUARTER_SQL = _completeness_by_quarter_sql()
+QUARANTINED_SUBMISSIONS_SQL = suites_sql.QUARANTINED_SUBMISSIONS_SQL
+QUARANTINED_NUMBERS_SQL = suites_sql.QUARANTINED_NUMBERS_SQL

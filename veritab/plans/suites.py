@@ -189,18 +189,6 @@ def submissions_by_quarter_report(spark: SparkSession, tables_dir: str) -> DataF
     return by_filing_quarter(read_table(spark, tables_dir, "sub"), submissions_suite())
 
 
-def quarantined_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sub = read_table(spark, tables_dir, "sub")
-    return quarantine(sub, submissions_suite()).select("adsh", "cik", "failed")
-
-
-def quarantined_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    num = read_table(spark, tables_dir, "num")
-    return quarantine(num, numbers_suite()).select(
-        "adsh", "tag", "version", "ddate", "qtrs", "uom", "value", "failed"
-    )
-
-
 def numbers_failures_by_filing(num: DataFrame) -> DataFrame:
     """Per filing with at least one failing number: all, failing and value-less rows."""
     flagged = split_rows(num, numbers_suite())
@@ -217,3 +205,81 @@ def numbers_failures_by_filing(num: DataFrame) -> DataFrame:
 
 def numbers_failures_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbers_failures_by_filing(read_table(spark, tables_dir, "num"))
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables).
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _listed(values) -> str:
+    return ", ".join(_sql_text(v) for v in values)
+
+
+# Row-level failure conditions of the numbers suite, by constraint name.
+NUMBERS_ROW_FAILURES = {
+    "complete_ddate": "ddate IS NULL",
+    "non_negative_ddate": "ddate < 0",
+    "complete_tag": "tag IS NULL",
+    "complete_value": "value IS NULL",
+    "contained_in_qtrs": f"qtrs IS NOT NULL AND CAST(qtrs AS VARCHAR) NOT IN ({_listed(QUARTER_COUNTS)})",
+}
+
+# Row-level failure conditions of the filing suite, by constraint name.
+SUBMISSIONS_ROW_FAILURES = {
+    "complete_nciks": "nciks IS NULL",
+    "non_negative_nciks": "nciks < 0",
+    "complete_name": "name IS NULL",
+    "complete_accepted": "accepted IS NULL",
+    "complete_detail": "detail IS NULL",
+    "non_negative_filed": "filed < 0",
+    "contained_in_afs": f"afs IS NOT NULL AND afs NOT IN ({_listed(FILER_STATUS_CODES)})",
+    "complete_zipba": "zipba IS NULL",
+}
+
+
+def _failed_list(failures: dict) -> str:
+    cases = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in failures.items())
+    return f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
+
+
+NUMBERS_FAILURES_BY_FILING_SQL = f"""
+SELECT adsh, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE {' OR '.join(f'({c})' for c in NUMBERS_ROW_FAILURES.values())}) AS BIGINT) AS n_failing,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS n_missing_value
+FROM num GROUP BY adsh
+HAVING count(*) FILTER (WHERE {' OR '.join(f'({c})' for c in NUMBERS_ROW_FAILURES.values())}) > 0
+"""
+
+QUARANTINED_SUBMISSIONS_SQL = f"""
+SELECT adsh, cik, failed FROM (SELECT adsh, cik, {_failed_list(SUBMISSIONS_ROW_FAILURES)} AS failed FROM sub) AS flagged
+WHERE len(failed) > 0
+"""
+
+QUARANTINED_NUMBERS_SQL = f"""
+SELECT * FROM (SELECT adsh, tag, version, ddate, qtrs, uom, value, {_failed_list(NUMBERS_ROW_FAILURES)} AS failed FROM num) AS flagged
+WHERE len(failed) > 0
+"""
+
+FILED_QUARTER_SQL = (
+    "CASE WHEN length(CAST(filed AS VARCHAR)) = 8 AND try_strptime(CAST(filed AS VARCHAR), '%Y%m%d') IS NOT NULL "
+    "THEN CAST(year(try_strptime(CAST(filed AS VARCHAR), '%Y%m%d')) AS VARCHAR) || '-Q' || "
+    "CAST(quarter(try_strptime(CAST(filed AS VARCHAR), '%Y%m%d')) AS VARCHAR) END"
+)
+
+
+def _by_quarter_sql() -> str:
+    parts = []
+    for constraint, cond in zip(submissions_suite().constraints, SUBMISSIONS_ROW_FAILURES.values()):
+        parts.append(
+            f"SELECT filed_quarter, {_sql_text(constraint.label)} AS constraint, CAST(count(*) AS BIGINT) AS n_rows, "
+            f"CAST(count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS BIGINT) AS n_passing, "
+            f"CASE WHEN count(*) FILTER (WHERE coalesce({cond}, false)) = 0 THEN 'Success' ELSE 'Failure' END AS constraint_status "
+            f"FROM (SELECT *, {FILED_QUARTER_SQL} AS filed_quarter FROM sub) AS q GROUP BY filed_quarter"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SUBMISSIONS_BY_QUARTER_SQL = _by_quarter_sql()

@@ -46,7 +46,13 @@ def upsert_partitions(df: DataFrame, name: str, path: str, partition_by: tuple[s
         df.write.format(fmt).option("path", path).partitionBy(*partition_by).mode("errorifexists").saveAsTable(name)
         return
     columns = spark.table(name).columns
-    df.select(*columns).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def shared_root(spark: SparkSession) -> str:
