@@ -37,11 +37,11 @@ _TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Writers put NULL as an empty field and an empty string as "".
-_WRITE_OPTIONS = {**_TEXT_OPTIONS, "nullValue": ""}
+WRITE_OPTIONS = {**_TEXT_OPTIONS, "nullValue": ""}
 # Spark turns every field equal to ``nullValue`` into NULL, quoted or not. With a
 # marker that never occurs in text, only an unquoted empty field is NULL and a
 # quoted empty field stays an empty string.
-_READ_OPTIONS = {**_TEXT_OPTIONS, "nullValue": "\u0000"}
+READ_OPTIONS = {**_TEXT_OPTIONS, "nullValue": "\u0000"}
 
 
 def read_tsv(
@@ -56,7 +56,7 @@ def read_tsv(
     paths; a pattern that matches no file is an error. ``multiline`` allows
     quoted fields with line breaks, at the cost of reading each file in one task.
     """
-    reader = spark.read.options(**_READ_OPTIONS).option("sep", "\t").option("header", True)
+    reader = spark.read.options(**READ_OPTIONS).option("sep", "\t").option("header", True)
     reader = reader.option("multiLine", multiline).option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
@@ -72,12 +72,12 @@ def dataset_files(root: str, dataset: str) -> str:
 
 def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write tab-separated part files with a header line (the raw-zone layout)."""
-    df.write.options(**_WRITE_OPTIONS).option("sep", "\t").option("header", True).mode(mode).csv(path)
+    df.write.options(**WRITE_OPTIONS).option("sep", "\t").option("header", True).mode(mode).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write comma-separated part files in parallel; fail if ``path`` exists."""
-    df.write.options(**_WRITE_OPTIONS).option("header", header).mode("errorifexists").csv(path)
+    df.write.options(**WRITE_OPTIONS).option("header", header).mode("errorifexists").csv(path)
 
 
 def write_csv_single_file(df: DataFrame, path: str, header: bool = True) -> None:
@@ -87,13 +87,13 @@ def write_csv_single_file(df: DataFrame, path: str, header: bool = True) -> None
     the whole upstream plan into one task the way ``coalesce(1)`` would; only
     the final write is single-threaded, which a single file demands.
     """
-    df.repartition(1).write.options(**_WRITE_OPTIONS).option("header", header).mode("errorifexists").csv(path)
+    df.repartition(1).write.options(**WRITE_OPTIONS).option("header", header).mode("errorifexists").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False, multiline: bool = True) -> DataFrame:
     """Read comma-separated files written by ``write_csv`` back with their schema."""
     return (
-        spark.read.options(**_READ_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("header", header)
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
