@@ -61,12 +61,17 @@ def is_boolean_type(data_type: DataType) -> bool:
 
 def looks_integral(c: Column) -> Column:
     """True when a text value is an optional sign followed by ASCII digits."""
-    return c.rlike(INTEGRAL_PATTERN)
+    return F.substring(c, 1, 1).isin("0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "+", "-") & c.rlike(INTEGRAL_PATTERN)
+
+
+# Characters a plain number can start with; testing the first character is far
+# cheaper than the regular expression, and most text fails it.
+NUMBER_START = tuple("0123456789+-.")
 
 
 def looks_fractional(c: Column) -> Column:
     """True when a text value is a plain decimal number (integers included)."""
-    return c.rlike(FRACTIONAL_PATTERN)
+    return F.substring(c, 1, 1).isin(*NUMBER_START) & c.rlike(FRACTIONAL_PATTERN)
 
 
 def looks_boolean(c: Column) -> Column:

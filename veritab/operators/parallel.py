@@ -1,0 +1,20 @@
+"""Spreading under-partitioned input before CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+
+    A table stored as one file with one row group is scanned by one task, and
+    every per-row step that follows (pattern tests, unpivoting, partial
+    aggregation) would run on one core. Large tables have many splits and are
+    returned unchanged, so this adds no shuffle where the scan is already
+    parallel. Column pruning still reaches the scan through the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

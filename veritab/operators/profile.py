@@ -42,6 +42,7 @@ from veritab.functions.values import (
     looks_integral,
 )
 from veritab.operators.metrics import quote_name
+from veritab.operators.parallel import spread
 
 # Columns with at most this many distinct values get a histogram.
 HISTOGRAM_MAX_DISTINCT = 120
@@ -68,81 +69,150 @@ def _null(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
-def column_summary(df: DataFrame, quantiles: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
+# Measures ``column_summary`` can compute; each report asks only for what it needs.
+CLASSES = "classes"
+STATS = "stats"
+DISTINCT = "distinct"
+QUANTILES = "quantiles"
+DEFAULT_MEASURES = frozenset({CLASSES, STATS, DISTINCT})
+
+# Codes of the value classes of text, computed once per value.
+_INTEGRAL, _FRACTIONAL, _BOOLEAN, _STRING = 1, 2, 3, 4
+
+
+def text_class_code(c: Column) -> Column:
+    """Class of a text value as a small code, with one regular-expression test per value.
+
+    A plain number without a decimal point is Integral; with one, Fractional.
+    """
+    number = looks_fractional(c)
+    return (
+        F.when(c.isNull(), F.lit(None).cast("tinyint"))
+        .when(number & ~c.contains("."), F.lit(_INTEGRAL).cast("tinyint"))
+        .when(number, F.lit(_FRACTIONAL).cast("tinyint"))
+        .when(looks_boolean(c), F.lit(_BOOLEAN).cast("tinyint"))
+        .otherwise(F.lit(_STRING).cast("tinyint"))
+    )
+
+
+def column_summary(
+    df: DataFrame,
+    quantiles: bool = False,
+    columns: Sequence[str] | None = None,
+    measures=DEFAULT_MEASURES,
+) -> DataFrame:
     """One row per column with counts, value classes and numeric statistics (one scan).
 
     ``data_type`` is ``integer``, ``floating``, ``string`` or Spark's name of
-    any other type. Statistics of text columns are over the values that are
-    plain numbers, and kept only when every value is one (see
-    ``detected_type``). ``q25``/``q50``/``q75`` are filled for numeric columns
-    when ``quantiles`` is set.
+    any other type. ``measures`` selects what is computed beyond the counts:
+    ``classes`` (value classes of text and the detected type), ``stats``
+    (min, max, mean, sum, population standard deviation), ``distinct`` (an
+    approximate distinct count) and ``quantiles`` (approximate quartiles of
+    numeric columns; also set by ``quantiles=True``). Fields not computed are
+    NULL. Statistics of text columns are over the values that are plain
+    numbers, and kept only when every value is one.
 
     Every row is unpivoted into one entry per column carrying the value in the
-    forms the statistics need, and the entries are aggregated grouped by
+    forms the measures need, and the entries are aggregated grouped by
     column. The aggregation code has the same size for 5 or 500 columns, and
-    the shuffle carries one partial row per column and task.
+    the shuffle carries one partial row per column and task. Only the listed
+    columns are read from the source.
     """
+    measures = set(measures) | ({QUANTILES} if quantiles else set())
     schema: StructType = df.schema
     names = list(columns) if columns is not None else df.columns
-    entries = []
-    for name in names:
+    if not measures:
+        return _count_summary(df, names)
+    want_classes = CLASSES in measures
+    want_numbers = STATS in measures or QUANTILES in measures or want_classes
+    # Three projections: the class code of each text value is computed once,
+    # then the numeric form reuses it, then rows are unpivoted. Spark keeps the
+    # projections apart because the code is referenced twice.
+    codes, forms, entries = [], [], []
+    for i, name in enumerate(names):
         data_type = schema[name].dataType
         c = F.col(quote_name(name))
-        kind = type_kind(data_type)
-        text = c if is_string_type(data_type) else _null("string")
-        number = as_number(c, data_type) if (is_numeric_type(data_type) or is_string_type(data_type)) else _null("double")
-        entries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind).alias("data_type"),
-                c.isNotNull().alias("present"),
-                F.when(c.isNotNull(), F.xxhash64(canonical_value(c, data_type))).alias("h"),
-                text.alias("s"),
-                number.alias("x"),
-                (number if is_numeric_type(data_type) else _null("double")).alias("xq"),
-            )
-        )
-    pairs = df.select(F.inline(F.array(*entries)))
-    s = F.col("s")
-    integral = looks_integral(s)
+        text = is_string_type(data_type)
+        codes.append(c.alias(f"c{i}"))
+        codes.append((text_class_code(c) if (text and want_classes) else _null("tinyint")).alias(f"k{i}"))
+    for i, name in enumerate(names):
+        data_type = schema[name].dataType
+        c, code = F.col(f"c{i}"), F.col(f"k{i}")
+        numeric = is_numeric_type(data_type)
+        text = is_string_type(data_type)
+        if numeric:
+            number = c.cast("double")
+        elif text and want_numbers and want_classes:
+            number = F.when(code <= _FRACTIONAL, c.try_cast("double"))
+        elif text and want_numbers:
+            number = as_number(c, data_type)
+        else:
+            number = _null("double")
+        forms += [c.isNotNull().alias(f"p{i}"), code.alias(f"k{i}"), number.alias(f"x{i}")]
+        if DISTINCT in measures:
+            forms.append(F.when(c.isNotNull(), F.xxhash64(canonical_value(c, data_type))).alias(f"h{i}"))
+        fields = [
+            F.lit(name).alias("column_name"),
+            F.lit(type_kind(data_type)).alias("data_type"),
+            F.col(f"p{i}").alias("p"),
+            F.col(f"k{i}").alias("k"),
+            F.col(f"x{i}").alias("x"),
+            (F.col(f"x{i}") if numeric else _null("double")).alias("xq"),
+        ]
+        if DISTINCT in measures:
+            fields.append(F.col(f"h{i}").alias("h"))
+        entries.append(F.struct(*fields))
+    base = df.select(*[F.col(quote_name(n)) for n in names])
+    if measures & {CLASSES, DISTINCT}:
+        base = spread(base)
+    pairs = base.select(*codes).select(*forms).select(F.inline(F.array(*entries)))
+    k = F.col("k")
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("present")).alias("n_present"),
-        F.approx_count_distinct("h", DISTINCT_RSD).alias("approx_distinct"),
-        F.count_if(integral).alias("n_integral"),
-        F.count_if(looks_fractional(s) & ~integral).alias("n_fractional"),
-        F.count_if(looks_boolean(s)).alias("n_boolean"),
-        F.count(s).alias("n_text"),
-        F.min("x").alias("min_value"),
-        F.max("x").alias("max_value"),
-        F.avg("x").alias("mean_value"),
-        F.sum("x").alias("sum_value"),
-        F.stddev_pop("x").alias("stddev_value"),
+        F.count_if(F.col("p")).alias("n_present"),
     ]
-    if quantiles:
+    aggs.append(
+        F.approx_count_distinct("h", DISTINCT_RSD).alias("approx_distinct")
+        if DISTINCT in measures
+        else _null("bigint").alias("approx_distinct")
+    )
+    if want_classes:
+        aggs += [
+            F.count_if(k == _INTEGRAL).alias("n_integral"),
+            F.count_if(k == _FRACTIONAL).alias("n_fractional"),
+            F.count_if(k == _BOOLEAN).alias("n_boolean"),
+            F.count_if(k == _STRING).alias("n_string"),
+        ]
+    else:
+        aggs += [_null("bigint").alias(n) for n in ("n_integral", "n_fractional", "n_boolean", "n_string")]
+    stats = ("min_value", "max_value", "mean_value", "sum_value", "stddev_value")
+    if STATS in measures:
+        aggs += [
+            F.min("x").alias("min_value"),
+            F.max("x").alias("max_value"),
+            F.avg("x").alias("mean_value"),
+            F.sum("x").alias("sum_value"),
+            F.stddev_pop("x").alias("stddev_value"),
+        ]
+    else:
+        aggs += [_null("double").alias(n) for n in stats]
+    if QUANTILES in measures:
         aggs.append(F.percentile_approx("xq", list(QUARTILES), QUANTILE_ACCURACY).alias("qq"))
     summary = pairs.groupBy("column_name", "data_type").agg(*aggs)
     kind = F.col("data_type")
     is_text = kind == "string"
-    n_string = F.col("n_text") - F.col("n_integral") - F.col("n_fractional") - F.col("n_boolean")
-    classes = {
-        "n_integral": F.col("n_integral"),
-        "n_fractional": F.col("n_fractional"),
-        "n_boolean": F.col("n_boolean"),
-        "n_string": n_string,
-    }
+    classes = [F.col(n) for n in ("n_integral", "n_fractional", "n_boolean", "n_string")]
     detected = (
-        F.when(is_text, detected_type(*classes.values()))
+        F.when(is_text, detected_type(*classes) if want_classes else _null("string"))
         .when(kind == "integer", F.lit(INTEGRAL))
         .when(kind == "floating", F.lit(FRACTIONAL))
         .when(F.col("n_present") == 0, F.lit(UNKNOWN))
         .otherwise(kind)
     )
-    numeric = kind.isin("integer", "floating") | detected.isin(INTEGRAL, FRACTIONAL)
-    stats = ("min_value", "max_value", "mean_value", "sum_value", "stddev_value")
+    numeric_column = kind.isin("integer", "floating") | detected.isin(INTEGRAL, FRACTIONAL)
     quartiles = (
         [F.col("qq")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))]
-        if quantiles
+        if QUANTILES in measures
         else [_null("double").alias(q) for q in ("q25", "q50", "q75")]
     )
     return summary.select(
@@ -151,13 +221,52 @@ def column_summary(df: DataFrame, quantiles: bool = False, columns: Sequence[str
         "n_rows",
         "n_present",
         "approx_distinct",
-        *[F.when(is_text, v).cast("long").alias(k) for k, v in classes.items()],
+        *[F.when(is_text, F.col(n)).cast("long").alias(n) for n in ("n_integral", "n_fractional", "n_boolean", "n_string")],
         *quartiles,
         detected.alias("detected_type"),
-        *[F.when(numeric, F.col(c)).alias(c) for c in stats],
+        *[F.when(numeric_column, F.col(c)).alias(c) for c in stats],
     )
 
 
+def _count_summary(df: DataFrame, names: list[str]) -> DataFrame:
+    """Row and non-NULL counts only: one narrow aggregation, reshaped to a row per column."""
+    counts = df.agg(F.count(F.lit(1)).alias("n"), *[F.count(F.col(quote_name(n))).alias(f"p{i}") for i, n in enumerate(names)])
+    schema = df.schema
+    rows = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(n).alias("column_name"),
+                    F.lit(type_kind(schema[n].dataType)).alias("data_type"),
+                    F.col("n").alias("n_rows"),
+                    F.col(f"p{i}").alias("n_present"),
+                )
+                for i, n in enumerate(names)
+            ]
+        )
+    )
+    kind = F.col("data_type")
+    return counts.select(rows).select(
+        "column_name",
+        "data_type",
+        "n_rows",
+        "n_present",
+        _null("bigint").alias("approx_distinct"),
+        *[_null("bigint").alias(n) for n in ("n_integral", "n_fractional", "n_boolean", "n_string")],
+        *[_null("double").alias(q) for q in ("q25", "q50", "q75")],
+        F.when(kind == "integer", F.lit(INTEGRAL))
+        .when(kind == "floating", F.lit(FRACTIONAL))
+        .otherwise(_null("string"))
+        .alias("detected_type"),
+        *[_null("double").alias(c) for c in ("min_value", "max_value", "mean_value", "sum_value", "stddev_value")],
+    )
+
+
+def columns_of_kind(df: DataFrame, kinds: Sequence[str]) -> list[str]:
+    """Names of the columns whose kind (``integer``, ``floating``, ``string``, ...) is listed."""
+    return [f.name for f in df.schema.fields if type_kind(f.dataType) in kinds]
+
+
 def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column_name, value, n``: rows per exact value of each column, NULL as its own value.
 
@@ -168,7 +277,7 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     if not names:
         spark = df.sparkSession
         return spark.createDataFrame([], "column_name string, value string, n bigint")
-    texts = df.select(
+    texts = spread(df.select(*[F.col(quote_name(n)) for n in names])).select(
         *[canonical_text(F.col(quote_name(n)), schema[n].dataType).alias(f"v{i}") for i, n in enumerate(names)]
     )
     pairs = texts.select(

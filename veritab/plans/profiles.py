@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritab.operators.profile import (
+    CLASSES,
+    DISTINCT,
     HISTOGRAM_MAX_DISTINCT,
+    QUANTILES,
+    STATS,
     column_summary,
+    columns_of_kind,
     distinct_counts,
     histograms,
     low_cardinality_columns,
@@ -54,7 +59,7 @@ def per_table(
 
 
 def completeness(df: DataFrame) -> DataFrame:
-    return column_summary(df).select(
+    return column_summary(df, measures=()).select(
         "column_name",
         "n_rows",
         "n_present",
@@ -62,18 +67,20 @@ def completeness(df: DataFrame) -> DataFrame:
     )
 
 
+NUMERIC_KINDS = ("integer", "floating")
+
+
+def numeric_summary(df: DataFrame, measures) -> DataFrame:
+    return column_summary(df, columns=columns_of_kind(df, NUMERIC_KINDS), measures=measures)
+
+
 def min_max(df: DataFrame) -> DataFrame:
-    return (
-        column_summary(df)
-        .where(F.col("data_type").isin("integer", "floating"))
-        .select("column_name", "min_value", "max_value")
-    )
+    return numeric_summary(df, {STATS}).select("column_name", "min_value", "max_value")
 
 
 def numeric_stats(df: DataFrame) -> DataFrame:
     return (
-        column_summary(df)
-        .where(F.col("data_type").isin("integer", "floating"))
+        numeric_summary(df, {STATS})
         .select(
             "column_name",
             F.col("n_present").alias("n_values"),
@@ -88,14 +95,13 @@ def numeric_stats(df: DataFrame) -> DataFrame:
 
 def inferred_types(df: DataFrame) -> DataFrame:
     return (
-        column_summary(df)
-        .where(F.col("data_type") == "string")
+        column_summary(df, columns=columns_of_kind(df, ("string",)), measures={CLASSES})
         .select("column_name", "n_integral", "n_fractional", "n_boolean", "n_string", "detected_type")
     )
 
 
 def distinct_approx(df: DataFrame) -> DataFrame:
-    return column_summary(df).select("column_name", "approx_distinct")
+    return column_summary(df, measures={DISTINCT}).select("column_name", "approx_distinct")
 
 
 def distinct_exact(df: DataFrame) -> DataFrame:
@@ -103,17 +109,13 @@ def distinct_exact(df: DataFrame) -> DataFrame:
 
 
 def quantiles(df: DataFrame) -> DataFrame:
-    return (
-        column_summary(df, quantiles=True)
-        .where(F.col("data_type").isin("integer", "floating"))
-        .select("column_name", "q25", "q50", "q75")
-    )
+    return numeric_summary(df, {QUANTILES}).select("column_name", "q25", "q50", "q75")
 
 
 def histogram_columns(df: DataFrame, kinds=("string", "integer"), max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> list[str]:
     """Low-cardinality candidates, from one summary row per column (bounded by the schema width)."""
-    summary = column_summary(df).select("column_name", "data_type", "approx_distinct").collect()
-    return low_cardinality_columns(summary, kinds, max_distinct)
+    summary = column_summary(df, columns=columns_of_kind(df, kinds), measures={DISTINCT})
+    return low_cardinality_columns(summary.select("column_name", "data_type", "approx_distinct").collect(), kinds, max_distinct)
 
 
 def value_histograms(df: DataFrame, max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> DataFrame:
@@ -122,7 +124,7 @@ def value_histograms(df: DataFrame, max_distinct: int = HISTOGRAM_MAX_DISTINCT)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    summary = column_summary(df)
+    summary = column_summary(df, measures={CLASSES, STATS})
     exact = distinct_exact(df)
     return summary.join(exact, "column_name", "left").select(
         "column_name",
@@ -157,13 +159,13 @@ def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def rule_for_table(rule: str, df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     if rule == "complete":
-        return suggest_complete(column_summary(df))
+        return suggest_complete(column_summary(df, measures=()))
     if rule == "completeness_bound":
-        return suggest_completeness_bound(column_summary(df), rules)
+        return suggest_completeness_bound(column_summary(df, measures=()), rules)
     if rule == "type":
-        return suggest_type(column_summary(df))
+        return suggest_type(column_summary(df, columns=columns_of_kind(df, ("string",)), measures={CLASSES}))
     if rule == "non_negative":
-        return suggest_non_negative(column_summary(df))
+        return suggest_non_negative(column_summary(df, measures={CLASSES, STATS}))
     summary, hist = suggestion_inputs(df, rules)
     if rule == "value_range":
         return suggest_value_range(summary, hist, rules)
