@@ -48,6 +48,8 @@ def same(spark_df, duck, sql):
         (facts.industry_summary_report, facts.INDUSTRY_FACT_SUMMARY_SQL),
         (facts.orphan_numbers_report, facts.ORPHAN_NUMBERS_SQL),
         (facts.unknown_industry_report, facts.UNKNOWN_INDUSTRY_SQL),
+        (facts.orphan_presentation_report, facts.ORPHAN_PRESENTATION_SQL),
+        (facts.resent_filings_report, facts.RESENT_FILINGS_SQL),
         (profiles.completeness_report, profiles.COLUMN_COMPLETENESS_SQL),
         (profiles.min_max_report, profiles.COLUMN_MIN_MAX_SQL),
         (profiles.numeric_stats_report, profiles.COLUMN_NUMERIC_STATS_SQL),

@@ -162,10 +162,16 @@ def column_summary(
         if DISTINCT in measures:
             fields.append(F.col(f"h{i}").alias("h"))
         entries.append(F.struct(*fields))
+    # On a table with fewer splits than cores, spread the rows before the
+    # per-value work: the raw values when text must be classified, otherwise
+    # the small fixed-width forms (flags, numbers, hashes), which shuffle cheaply.
     base = df.select(*[F.col(quote_name(n)) for n in names])
-    if measures & {CLASSES, DISTINCT}:
+    if CLASSES in measures:
         base = spread(base)
-    pairs = base.select(*codes).select(*forms).select(F.inline(F.array(*entries)))
+    prepared = base.select(*codes).select(*forms)
+    if CLASSES not in measures and DISTINCT in measures:
+        prepared = spread(prepared)
+    pairs = prepared.select(F.inline(F.array(*entries)))
     k = F.col("k")
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
@@ -277,7 +283,7 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     if not names:
         spark = df.sparkSession
         return spark.createDataFrame([], "column_name string, value string, n bigint")
-    texts = spread(df.select(*[F.col(quote_name(n)) for n in names])).select(
+    texts = df.select(
         *[canonical_text(F.col(quote_name(n)), schema[n].dataType).alias(f"v{i}") for i, n in enumerate(names)]
     )
     pairs = texts.select(
@@ -335,6 +341,26 @@ def low_cardinality_columns(summary_rows, kinds: Sequence[str], max_distinct: in
     return [r["column_name"] for r in summary_rows if r["data_type"] in kinds and r["approx_distinct"] <= limit]
 
 
+# A coarse sketch is enough to choose candidates: the limit is applied exactly afterwards.
+CANDIDATE_RSD = 0.05
+
+
+def histogram_candidates_of(df: DataFrame, kinds: Sequence[str], max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> list[str]:
+    """Columns of the given kinds whose distinct count may be within ``max_distinct``.
+
+    One aggregation with a small sketch per column; its single result row
+    (one number per column) is all that reaches the driver.
+    """
+    names = columns_of_kind(df, kinds)
+    if not names:
+        return []
+    row = df.agg(
+        *[F.approx_count_distinct(F.col(quote_name(n)), CANDIDATE_RSD).alias(f"d{i}") for i, n in enumerate(names)]
+    ).first()
+    limit = int(max_distinct * ESTIMATE_SLACK) + 10
+    return [n for i, n in enumerate(names) if row[f"d{i}"] <= limit]
+
+
 def profile(df: DataFrame) -> DataFrame:
     """Full column profile: the summary plus exact distinct and unique counts."""
     summary = column_summary(df)

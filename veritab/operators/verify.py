@@ -142,6 +142,16 @@ def verify_by_group(df: DataFrame, check: Check, group: str, group_expr=None) ->
     )
 
 
+def breaks_any(df: DataFrame, check: Check):
+    """True for rows that break at least one row-level constraint of ``check``."""
+    schema = df.schema
+    tests = [~c.row_passes(schema) for c in check.constraints if c.row_level]
+    out = F.lit(False)
+    for t in tests:
+        out = out | F.coalesce(t, F.lit(False))
+    return out
+
+
 def split_rows(df: DataFrame, check: Check, reasons: str = "failed") -> DataFrame:
     """Add the sorted names of the row-level constraints each row breaks.
 

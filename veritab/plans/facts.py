@@ -150,6 +150,20 @@ def orphan_numbers(sub: DataFrame, num: DataFrame) -> DataFrame:
     return per_filing.join(sub.select("adsh").distinct(), "adsh", "left_anti")
 
 
+def orphan_presentation_lines(sub: DataFrame, pre: DataFrame) -> DataFrame:
+    """Filing keys of ``pre`` with no ``sub`` row, and how many presentation lines each has."""
+    per_filing = pre.groupBy("adsh").agg(F.count(F.lit(1)).alias("n_rows"))
+    return per_filing.join(sub.select("adsh").distinct(), "adsh", "left_anti")
+
+
+def resent_filings(sub: DataFrame) -> DataFrame:
+    """Accession numbers present more than once in ``sub`` (re-sent files), with their copy count.
+
+    Curated facts multiply by this count, since every copy joins its numbers.
+    """
+    return sub.groupBy("adsh").agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1)
+
+
 def unknown_industry_filings(sub: DataFrame, sic: DataFrame) -> DataFrame:
     """Industry codes used by filings but missing from the lookup."""
     used = (
@@ -194,6 +208,15 @@ def orphan_numbers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_numbers(sub, num)
 
 
+def orphan_presentation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sub, pre = read_tables(spark, tables_dir, "sub", "pre")
+    return orphan_presentation_lines(sub, pre)
+
+
+def resent_filings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resent_filings(read_tables(spark, tables_dir, "sub")[0])
+
+
 def unknown_industry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub, sic = read_tables(spark, tables_dir, "sub", "sic")
     return unknown_industry_filings(sub, sic)
@@ -258,3 +281,13 @@ FROM sub
 WHERE sic IS NOT NULL AND sic NOT IN (SELECT sic_code FROM sic)
 GROUP BY sic
 """
+
+ORPHAN_PRESENTATION_SQL = """
+SELECT adsh, CAST(count(*) AS BIGINT) AS n_rows FROM pre
+WHERE adsh NOT IN (SELECT adsh FROM sub)
+GROUP BY adsh
+"""
+
+RESENT_FILINGS_SQL = """
+SELECT adsh, CAST(count(*) AS BIGINT) AS n_copies FROM sub GROUP BY adsh HAVING count(*) > 1
+"""

@@ -27,15 +27,27 @@ from veritab.operators.verify import (
 )
 from veritab.plans.facts import CURATED_COLUMNS, curate_facts
 from veritab.plans.profiles import column_profile, suggestions, union_all
-from veritab.plans.tables import SCHEMAS
+from veritab.plans.tables import DATASETS, SCHEMAS, SIC_SCHEMA
 from veritab.sources.catalog import replace_table, run_folder, run_stamp, upsert_partitions
 from veritab.sources.delimited import dataset_files, read_csv, read_tsv, write_csv, write_csv_single_file
 
 SIC_FILE = "sic_code_industry.txt"
 
 
-def read_dataset(spark: SparkSession, raw_root: str, dataset: str, schema=None) -> DataFrame:
-    """All files of one dataset folder as one table (types inferred unless ``schema``)."""
+# Declared schema of each raw-zone dataset folder.
+DATASET_SCHEMAS = {folder: SCHEMAS[table] for table, folder in DATASETS.items()}
+DECLARED = "declared"
+
+
+def read_dataset(spark: SparkSession, raw_root: str, dataset: str, schema=DECLARED) -> DataFrame:
+    """All files of one dataset folder as one table.
+
+    By default the dataset's declared schema is used, which skips the
+    type-inference pass over the text and keeps codes such as ``02110`` as
+    text; a folder with no declared schema, or ``schema=None``, infers types.
+    """
+    if schema == DECLARED:
+        schema = DATASET_SCHEMAS.get(dataset)
     return read_tsv(spark, dataset_files(raw_root, dataset), schema)
 
 
@@ -56,7 +68,7 @@ def publish_curated_facts(
     """
     sub = read_dataset(spark, raw_root, "submission")
     num = read_dataset(spark, raw_root, "numbers")
-    sic = read_tsv(spark, f"{raw_root.rstrip('/')}/{SIC_FILE}")
+    sic = read_tsv(spark, f"{raw_root.rstrip('/')}/{SIC_FILE}", SIC_SCHEMA)
     facts = curate_facts(sub, num, sic)
     replace_table(facts, table_name, table_path)
     published = spark.table(table_name)
@@ -260,7 +272,7 @@ def verify_delivery(
     The new delivery's metric state is stored, all stored states are merged,
     and the report is written under ``<dataset>/verification/<run_id>``.
     """
-    schema = SCHEMAS[{"numbers": "num", "submission": "sub", "tag": "tag", "presentation": "pre"}[dataset]]
+    schema = DATASET_SCHEMAS[dataset]
     df = read_tsv(spark, delivery_path, schema)
     add_delivery_state(df, [suite], state_root, delivery)
     report = report_from_states(spark, [suite], schema, state_root)

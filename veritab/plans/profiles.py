@@ -21,8 +21,8 @@ from veritab.operators.profile import (
     column_summary,
     columns_of_kind,
     distinct_counts,
+    histogram_candidates_of,
     histograms,
-    low_cardinality_columns,
     value_counts,
 )
 from veritab.operators.suggest import (
@@ -113,9 +113,8 @@ def quantiles(df: DataFrame) -> DataFrame:
 
 
 def histogram_columns(df: DataFrame, kinds=("string", "integer"), max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> list[str]:
-    """Low-cardinality candidates, from one summary row per column (bounded by the schema width)."""
-    summary = column_summary(df, columns=columns_of_kind(df, kinds), measures={DISTINCT})
-    return low_cardinality_columns(summary.select("column_name", "data_type", "approx_distinct").collect(), kinds, max_distinct)
+    """Low-cardinality candidates (one small sketch per column, bounded by the schema width)."""
+    return histogram_candidates_of(df, kinds, max_distinct)
 
 
 def value_histograms(df: DataFrame, max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> DataFrame:
@@ -143,13 +142,12 @@ def column_profile(df: DataFrame) -> DataFrame:
 def suggestion_inputs(df: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """The summary and the histograms of text columns the range rules consider.
 
-    The summary is persisted because both the candidate choice and the rules
-    read it; it holds one row per column.
+    Both are persisted because several rules read them; the summary holds one
+    row per column and the histograms at most the value limit per column.
     """
-    summary = column_summary(df).persist()
-    rows = summary.select("column_name", "data_type", "approx_distinct").collect()
-    cols = low_cardinality_columns(rows, ("string",), rules.max_distinct)
-    return summary, histograms(df, cols, rules.max_distinct)
+    summary = column_summary(df, measures={CLASSES, STATS}).persist()
+    cols = histogram_candidates_of(df, ("string",), rules.max_distinct)
+    return summary, histograms(df, cols, rules.max_distinct).persist()
 
 
 def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from veritab.functions.dates import quarter_label
 from veritab.operators.checks import FAILURE, Check, CheckLevel
-from veritab.operators.verify import split_rows, verification_report, verify_by_group
+from veritab.operators.verify import breaks_any, split_rows, verification_report, verify_by_group
 from veritab.plans.tables import read_table
 
 REVIEW_CHECK = "Review Check"
@@ -191,12 +191,12 @@ def submissions_by_quarter_report(spark: SparkSession, tables_dir: str) -> DataF
 
 def numbers_failures_by_filing(num: DataFrame) -> DataFrame:
     """Per filing with at least one failing number: all, failing and value-less rows."""
-    flagged = split_rows(num, numbers_suite())
+    failing = breaks_any(num, numbers_suite())
     return (
-        flagged.groupBy("adsh")
+        num.groupBy("adsh")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.size("failed") > 0).alias("n_failing"),
+            F.count_if(failing).alias("n_failing"),
             F.count_if(F.col("value").isNull()).alias("n_missing_value"),
         )
         .where(F.col("n_failing") > 0)
