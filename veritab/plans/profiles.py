@@ -322,3 +322,20 @@ COLUMN_HISTOGRAMS_SQL = _columns_sql(
     f"count(*) / (SELECT count(*) FROM {t}) AS ratio FROM {t} GROUP BY {c} "
     f"HAVING (SELECT count(DISTINCT {c}) FROM {t}) <= 120",
 )
+
+
+def table_sizes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each raw dataset, NULL rows and repeats included."""
+    return union_all(
+        [read_table(spark, tables_dir, t).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "n_rows") for t in PROFILED_TABLES]
+    )
+
+
+def all_suggestions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every default-rule suggestion of the four datasets: table, column, rule, description, code."""
+    return per_table(spark, tables_dir, lambda df: suggestions(df).select("column_name", "rule", "description", "code"))
+
+
+TABLE_SIZES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {t}" for t in PROFILED_TABLES
+)

@@ -174,6 +174,41 @@ def four_dataset_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def compliance_shares(df: DataFrame, check: Check) -> DataFrame:
+    """Rows, passing rows and share for every row-level constraint of ``check`` (one scan)."""
+    schema = df.schema
+    constraints = [c for c in check.constraints if c.row_level]
+    counts = df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(c.row_passes(schema)).alias(f"p{i}") for i, c in enumerate(constraints)],
+    )
+    entries = F.inline(
+        F.array(*[F.struct(F.lit(c.label).alias("constraint"), F.col(f"p{i}").alias("n_passing")) for i, c in enumerate(constraints)])
+    )
+    return counts.select("n_rows", entries).select(
+        "constraint",
+        "n_rows",
+        "n_passing",
+        F.when(F.col("n_rows") > 0, F.col("n_passing") / F.col("n_rows")).alias("share"),
+    )
+
+
+def compliance_shares_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured shares of the row-level constraints of the four declared suites."""
+    frames = []
+    for dataset, (table, suite) in FOUR_DATASET_SUITES.items():
+        df = read_table(spark, tables_dir, table)
+        check = suite()
+        present = Check(check.level, check.description, tuple(
+            c for c in check.constraints if all(col in df.columns for col in c.metric.columns)
+        ))
+        frames.append(compliance_shares(df, present).select(F.lit(dataset).alias("dataset"), "*"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def status_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verification_status_summary(four_dataset_reports(spark, tables_dir))
 
