@@ -65,6 +65,18 @@ def same(spark_df, duck, sql):
         (quality.quarantined_submissions, quality.QUARANTINED_SUBMISSIONS_SQL),
         (quality.quarantined_numbers, quality.QUARANTINED_NUMBERS_SQL),
         (suites.submissions_by_quarter_report, suites.SUBMISSIONS_BY_QUARTER_SQL),
+        (suites.submissions_report, suites.SUBMISSIONS_REPORT_SQL),
+        (suites.tags_report, suites.TAGS_REPORT_SQL),
+        (suites.presentation_report, suites.PRESENTATION_REPORT_SQL),
+        (suites.numbers_report, suites.NUMBERS_REPORT_SQL),
+        (suites.submission_keys_report, suites.SUBMISSION_KEYS_REPORT_SQL),
+        (suites.number_keys_report, suites.NUMBER_KEYS_REPORT_SQL),
+        (suites.four_dataset_reports, suites.FOUR_DATASET_REPORTS_SQL),
+        (suites.status_summary_report, suites.STATUS_SUMMARY_SQL),
+        (suites.run_diff_report, suites.RUN_DIFF_SQL),
+        (facts.key_fact_rows_report, facts.KEY_FACT_ROWS_SQL),
+        (facts.curated_facts_sql_report, facts.CURATED_FACTS_SQL),
+        (profiles.table_sizes_report, profiles.TABLE_SIZES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType, TimestampType
 
 from veritab.functions.values import (
     FRACTIONAL,
@@ -273,23 +273,150 @@ def columns_of_kind(df: DataFrame, kinds: Sequence[str]) -> list[str]:
     return [f.name for f in df.schema.fields if type_kind(f.dataType) in kinds]
 
 
-def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``column_name, value, n``: rows per exact value of each column, NULL as its own value.
+def typed_value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, list[str], list[str]]:
+    """Rows per exact value of each column: ``k, l, d, s, n`` plus the column names and kinds.
 
-    Values are compared by their canonical text (see ``canonical_text``).
+    ``k`` is the column's index; the value sits in a typed slot (integers and
+    timestamps as 64-bit integers in ``l``, floating values in ``d`` with
+    -0.0 folded into 0.0, text in ``s``), so no value is turned into text
+    before the shuffle. NULL is its own group with every slot NULL. Partial
+    aggregation on the map side absorbs values held by many rows.
     """
     schema = df.schema
     names = list(columns) if columns is not None else df.columns
+    entries, kinds = [], []
+    for i, n in enumerate(names):
+        data_type = schema[n].dataType
+        c = F.col(quote_name(n))
+        whole, real, text = _null("bigint"), _null("double"), _null("string")
+        if is_integer_type(data_type):
+            whole, kind = c.cast("bigint"), "integer"
+        elif isinstance(data_type, TimestampType):
+            whole, kind = F.unix_micros(c), "timestamp"
+        elif is_floating_type(data_type) and not isinstance(data_type, DecimalType):
+            real, kind = canonical_value(c, data_type).cast("double"), "floating"
+        elif is_string_type(data_type):
+            text, kind = c, "string"
+        else:
+            text, kind = c.cast("string"), type_kind(data_type)
+        kinds.append(kind)
+        entries.append(F.struct(F.lit(i).alias("k"), whole.alias("l"), real.alias("d"), text.alias("s")))
     if not names:
-        spark = df.sparkSession
-        return spark.createDataFrame([], "column_name string, value string, n bigint")
-    texts = df.select(
-        *[canonical_text(F.col(quote_name(n)), schema[n].dataType).alias(f"v{i}") for i, n in enumerate(names)]
+        empty = df.sparkSession.createDataFrame([], "k int, l bigint, d double, s string, n bigint")
+        return empty, names, kinds
+    pairs = df.select(F.inline(F.array(*entries)))
+    return pairs.groupBy("k", "l", "d", "s").agg(F.count(F.lit(1)).alias("n")), names, kinds
+
+
+def _lookup(values: Sequence[str], index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+
+
+def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``column_name, value, n``: rows per exact value of each column, NULL as its own value.
+
+    ``value`` is the text of each distinct value (the decimal text of
+    integers), built after the aggregation from ``typed_value_counts``.
+    """
+    counts, names, kinds = typed_value_counts(df, columns)
+    if not names:
+        return df.sparkSession.createDataFrame([], "column_name string, value string, n bigint")
+    kind = _lookup(kinds, F.col("k"))
+    value = (
+        F.when(kind == "timestamp", F.timestamp_micros(F.col("l")).cast("string"))
+        .when(F.col("l").isNotNull(), F.col("l").cast("string"))
+        .when(F.col("d").isNotNull(), F.col("d").cast("string"))
+        .otherwise(F.col("s"))
     )
-    pairs = texts.select(
-        F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"v{i}").alias("value")) for i, n in enumerate(names)]))
+    return counts.select(_lookup(names, F.col("k")).alias("column_name"), value.alias("value"), "n")
+
+
+def profile(df: DataFrame) -> DataFrame:
+    """Full column profile from one scan and one shuffle.
+
+    Everything is derived from ``typed_value_counts``: row and non-NULL
+    counts, exact distinct and unique counts, the value classes of text (one
+    pattern test per distinct value, weighted by its count) and numeric
+    statistics (weighted sums; the population variance uses a second pass over
+    the distinct values against one mean per column, a lookup bounded by the
+    schema width). Columns: column_name, data_type, n_rows, n_present,
+    n_distinct, n_unique, n_integral, n_fractional, n_boolean, n_string,
+    detected_type, min_value, max_value, mean_value, sum_value, stddev_value.
+    """
+    counts, names, kinds = typed_value_counts(df)
+    spark = df.sparkSession
+    if not names:
+        return spark.createDataFrame([], "column_name string")
+    kind = _lookup(kinds, F.col("k"))
+    l, d, s, n = F.col("l"), F.col("d"), F.col("s"), F.col("n")
+    present = l.isNotNull() | d.isNotNull() | s.isNotNull()
+    code = F.when(kind == "string", text_class_code(s))
+    number = (
+        F.when(kind == "integer", l.cast("double"))
+        .when(kind == "floating", d)
+        .when(code <= _FRACTIONAL, s.try_cast("double"))
+    )
+    values = counts.select("k", "n", present.alias("present"), code.alias("code"), number.alias("x"))
+    weighted = F.when(F.col("x").isNotNull(), n)
+    first = values.groupBy("k").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("present"), n)), F.lit(0)).alias("n_present"),
+        F.count_if(F.col("present")).alias("n_distinct"),
+        F.count_if(F.col("present") & (n == 1)).alias("n_unique"),
+        *[
+            F.coalesce(F.sum(F.when(F.col("code") == c, n)), F.lit(0)).alias(name)
+            for c, name in ((_INTEGRAL, "n_integral"), (_FRACTIONAL, "n_fractional"), (_BOOLEAN, "n_boolean"), (_STRING, "n_string"))
+        ],
+        F.min("x").alias("min_value"),
+        F.max("x").alias("max_value"),
+        F.sum(F.col("x") * n).alias("sum_value"),
+        F.sum(weighted).alias("n_numbers"),
+    ).withColumn("mean_value", F.col("sum_value") / F.col("n_numbers"))
+    means = F.broadcast(first.select("k", F.col("mean_value").alias("mu")))
+    second = (
+        values.where(F.col("x").isNotNull())
+        .join(means, "k")
+        .groupBy("k")
+        .agg(F.sum(n * (F.col("x") - F.col("mu")) * (F.col("x") - F.col("mu"))).alias("m2"))
+    )
+    all_columns = spark.createDataFrame([(i,) for i in range(len(names))], "k int")
+    merged = all_columns.join(first, "k", "left").join(second, "k", "left")
+    kind = _lookup(kinds, F.col("k"))
+    is_text = kind == "string"
+    classes = [F.col(c) for c in ("n_integral", "n_fractional", "n_boolean", "n_string")]
+    n_present = F.coalesce(F.col("n_present"), F.lit(0))
+    detected = (
+        F.when(is_text, detected_type(*classes))
+        .when(kind == "integer", F.lit(INTEGRAL))
+        .when(kind == "floating", F.lit(FRACTIONAL))
+        .when(n_present == 0, F.lit(UNKNOWN))
+        .otherwise(kind)
+    )
+    numeric = kind.isin("integer", "floating") | detected.isin(INTEGRAL, FRACTIONAL)
+    stddev = F.sqrt(F.col("m2") / F.col("n_numbers"))
+    return merged.select(
+        _lookup(names, F.col("k")).alias("column_name"),
+        kind.alias("data_type"),
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        n_present.cast("long").alias("n_present"),
+        F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
+        F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"),
+        *[
+            F.when(is_text, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
+            for c in ("n_integral", "n_fractional", "n_boolean", "n_string")
+        ],
+        detected.alias("detected_type"),
+        *[
+            F.when(numeric, v).alias(name)
+            for v, name in (
+                (F.col("min_value"), "min_value"),
+                (F.col("max_value"), "max_value"),
+                (F.col("mean_value"), "mean_value"),
+                (F.col("sum_value"), "sum_value"),
+                (stddev, "stddev_value"),
+            )
+        ],
     )
-    return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_counts(counts: DataFrame) -> DataFrame:
@@ -359,10 +486,3 @@ def histogram_candidates_of(df: DataFrame, kinds: Sequence[str], max_distinct: i
     ).first()
     limit = int(max_distinct * ESTIMATE_SLACK) + 10
     return [n for i, n in enumerate(names) if row[f"d{i}"] <= limit]
-
-
-def profile(df: DataFrame) -> DataFrame:
-    """Full column profile: the summary plus exact distinct and unique counts."""
-    summary = column_summary(df)
-    exact = distinct_counts(value_counts(df))
-    return summary.join(exact, "column_name", "left")

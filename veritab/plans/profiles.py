@@ -23,6 +23,7 @@ from veritab.operators.profile import (
     distinct_counts,
     histogram_candidates_of,
     histograms,
+    profile,
     value_counts,
 )
 from veritab.operators.suggest import (
@@ -123,13 +124,12 @@ def value_histograms(df: DataFrame, max_distinct: int = HISTOGRAM_MAX_DISTINCT)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    summary = column_summary(df, measures={CLASSES, STATS})
-    exact = distinct_exact(df)
-    return summary.join(exact, "column_name", "left").select(
+    """One profile row per column, from a single scan (see ``veritab.operators.profile.profile``)."""
+    return profile(df).select(
         "column_name",
         "n_rows",
         F.when(F.col("n_rows") > 0, F.col("n_present") / F.col("n_rows")).alias("completeness"),
-        F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
+        "n_distinct",
         "detected_type",
         "min_value",
         "max_value",

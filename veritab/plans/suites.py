@@ -318,3 +318,86 @@ def _by_quarter_sql() -> str:
 
 
 SUBMISSIONS_BY_QUARTER_SQL = _by_quarter_sql()
+
+
+def _report_sql(table: str, check: Check, extreme_tests: dict | None = None, where: str | None = None) -> str:
+    """Reference SQL of the verification report of ``check`` over ``table``.
+
+    ``extreme_tests`` gives, per constraint label, the SQL comparison its
+    minimum or maximum must satisfy (for example ``= 3``).
+    """
+    from veritab.operators.metrics import Completeness, ContainedShare, Extreme, NonNegativeShare
+    from veritab.plans.tables import SCHEMAS
+
+    columns = set(SCHEMAS[table].fieldNames())
+    source = f"(SELECT * FROM {table} WHERE {where})" if where else table
+    parts = []
+    for i, constraint in enumerate(check.constraints):
+        metric = constraint.metric
+        label = _sql_text(constraint.label)
+        missing = [c for c in metric.columns if c not in columns]
+        if missing:
+            message = _sql_text(f"Input data does not include column {missing[0]}!")
+            parts.append(f"SELECT {i} AS ord, {label} AS \"constraint\", 'Failure' AS constraint_status, {message} AS constraint_message")
+            continue
+        col = f'"{metric.columns[0]}"'
+        if isinstance(metric, Completeness):
+            value, test = f"count({col}) / NULLIF(count(*), 0)", "= 1"
+        elif isinstance(metric, NonNegativeShare):
+            value, test = f"count(*) FILTER (WHERE {col} IS NULL OR {col} >= 0) / NULLIF(count(*), 0)", "= 1"
+        elif isinstance(metric, ContainedShare):
+            listed = _listed(metric.allowed)
+            value, test = f"count(*) FILTER (WHERE {col} IS NULL OR CAST({col} AS VARCHAR) IN ({listed})) / NULLIF(count(*), 0)", "= 1"
+        elif isinstance(metric, Extreme):
+            value = f"CAST({'max' if metric.largest else 'min'}({col}) AS DOUBLE)"
+            test = (extreme_tests or {})[constraint.label]
+        else:
+            raise ValueError(f"no reference SQL for {constraint.label}")
+        undefined = _sql_text(f"Metric could not be computed: column {metric.columns[0]} has no non-NULL value!")
+        parts.append(
+            f"SELECT {i} AS ord, {label} AS \"constraint\", "
+            f"CASE WHEN v IS NOT NULL AND v {test} THEN 'Success' ELSE 'Failure' END AS constraint_status, "
+            "CASE WHEN n = 0 THEN 'Metric could not be computed: the table has no rows!' "
+            f"WHEN v IS NULL THEN {undefined} WHEN v {test} THEN '' "
+            "ELSE 'Value: ' || CAST(v AS VARCHAR) || ' does not meet the constraint requirement!' END AS constraint_message "
+            f"FROM (SELECT {value} AS v, count(*) AS n FROM {source}) AS measured"
+        )
+    union = "\nUNION ALL\n".join(parts)
+    return (
+        f"SELECT {_sql_text(check.description)} AS \"check\", {_sql_text(check.level)} AS check_level, "
+        f"CASE WHEN count(*) FILTER (WHERE constraint_status = 'Failure') OVER () = 0 THEN 'Success' "
+        f"ELSE {_sql_text(check.level)} END AS check_status, \"constraint\", constraint_status, constraint_message "
+        f"FROM ({union}) AS constraints ORDER BY ord"
+    )
+
+
+PRESENTATION_EXTREMES = {
+    "MinimumConstraint(Minimum(report,None))": "= 3",
+    "MaximumConstraint(Maximum(report,None))": "= 9",
+}
+
+SUBMISSIONS_REPORT_SQL = _report_sql("sub", submissions_suite())
+TAGS_REPORT_SQL = _report_sql("tag", tags_suite())
+PRESENTATION_REPORT_SQL = _report_sql("pre", presentation_suite(), PRESENTATION_EXTREMES)
+NUMBERS_REPORT_SQL = _report_sql("num", numbers_suite())
+SUBMISSION_KEYS_REPORT_SQL = _report_sql("sub", submission_keys_suite())
+NUMBER_KEYS_REPORT_SQL = _report_sql("num", number_keys_suite())
+
+FOUR_DATASET_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{dataset}' AS dataset, * FROM ({_report_sql(table, suite(), PRESENTATION_EXTREMES)}) AS r{i}"
+    for i, (dataset, (table, suite)) in enumerate(FOUR_DATASET_SUITES.items())
+)
+
+STATUS_SUMMARY_SQL = f"""
+SELECT dataset, CAST(count(*) AS BIGINT) AS n_constraints,
+       CAST(count(*) FILTER (WHERE constraint_status = 'Failure') AS BIGINT) AS n_failed,
+       CASE WHEN count(*) FILTER (WHERE constraint_status = 'Failure') = 0 THEN 'Success' ELSE 'Error' END AS check_status
+FROM ({FOUR_DATASET_REPORTS_SQL}) AS reports GROUP BY dataset
+"""
+
+RUN_DIFF_SQL = f"""
+SELECT a."constraint", a.constraint_status AS status_a, b.constraint_status AS status_b,
+       a.constraint_status IS DISTINCT FROM b.constraint_status AS changed
+FROM ({_report_sql("num", numbers_suite(), where="ddate IS NOT NULL AND ddate < 20170101")}) AS a
+FULL JOIN ({NUMBERS_REPORT_SQL}) AS b ON a."constraint" = b."constraint"
+"""
