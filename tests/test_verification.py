@@ -182,3 +182,15 @@ def test_contained_in_empty_or_single_list(spark, bad):
     df = spark.createDataFrame([("1-LAF",), (None,)], "afs string")
     row = verify(df, Check("Error", "c").is_contained_in("afs", bad)).rows[0]
     assert row[4] == ("Success" if bad else "Failure")
+
+
+def test_suite_is_one_scan_without_python(spark, sf001):
+    from fixtures import plan_text
+
+    from veritab.operators.verify import metric_state
+
+    num = spark.read.parquet(f"{sf001}/num.parquet")
+    tree = plan_text(metric_state(num, [suites.number_keys_suite(), suites.numbers_suite()])).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    assert "Exchange" in tree and tree.count("HashAggregate") == 2
+    assert "Python" not in tree

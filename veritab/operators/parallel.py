@@ -14,7 +14,12 @@ def spread(df: DataFrame) -> DataFrame:
     returned unchanged, so this adds no shuffle where the scan is already
     parallel. Column pruning still reaches the scan through the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
