@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType, TimestampType
 
 from veritab.functions.values import (
+    BOOLEAN_VALUES,
     FRACTIONAL,
+    FRACTIONAL_PATTERN,
+    NUMBER_START,
     INTEGRAL,
     UNKNOWN,
     as_number,
@@ -80,18 +83,28 @@ DEFAULT_MEASURES = frozenset({CLASSES, STATS, DISTINCT})
 _INTEGRAL, _FRACTIONAL, _BOOLEAN, _STRING = 1, 2, 3, 4
 
 
-def text_class_code(c: Column) -> Column:
+def _sql_pattern(pattern: str) -> str:
+    """A regular expression as a Spark SQL string literal."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_class_code(name: str) -> Column:
     """Class of a text value as a small code, with one regular-expression test per value.
 
     A plain number without a decimal point is Integral; with one, Fractional.
+    The test is skipped when the first character cannot start a number. The
+    expression is given to Spark as one SQL expression, which keeps building
+    plans over wide tables fast.
     """
-    number = looks_fractional(c)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("tinyint"))
-        .when(number & ~c.contains("."), F.lit(_INTEGRAL).cast("tinyint"))
-        .when(number, F.lit(_FRACTIONAL).cast("tinyint"))
-        .when(looks_boolean(c), F.lit(_BOOLEAN).cast("tinyint"))
-        .otherwise(F.lit(_STRING).cast("tinyint"))
+    c = quote_name(name)
+    starts = ", ".join(f"'{ch}'" for ch in NUMBER_START)
+    number = f"(substring({c}, 1, 1) IN ({starts}) AND {c} RLIKE {_sql_pattern(FRACTIONAL_PATTERN)})"
+    booleans = ", ".join(f"'{b}'" for b in BOOLEAN_VALUES)
+    return F.expr(
+        f"CAST(CASE WHEN {c} IS NULL THEN NULL "
+        f"WHEN {number} AND NOT contains({c}, '.') THEN {_INTEGRAL} "
+        f"WHEN {number} THEN {_FRACTIONAL} "
+        f"WHEN {c} IN ({booleans}) THEN {_BOOLEAN} ELSE {_STRING} END AS TINYINT)"
     )
 
 
@@ -134,7 +147,7 @@ def column_summary(
         c = F.col(quote_name(name))
         text = is_string_type(data_type)
         codes.append(c.alias(f"c{i}"))
-        codes.append((text_class_code(c) if (text and want_classes) else _null("tinyint")).alias(f"k{i}"))
+        codes.append((text_class_code(name) if (text and want_classes) else _null("tinyint")).alias(f"k{i}"))
     for i, name in enumerate(names):
         data_type = schema[name].dataType
         c, code = F.col(f"c{i}"), F.col(f"k{i}")
@@ -350,7 +363,7 @@ def profile(df: DataFrame) -> DataFrame:
     kind = _lookup(kinds, F.col("k"))
     l, d, s, n = F.col("l"), F.col("d"), F.col("s"), F.col("n")
     present = l.isNotNull() | d.isNotNull() | s.isNotNull()
-    code = F.when(kind == "string", text_class_code(s))
+    code = F.when(kind == "string", text_class_code("s"))
     number = (
         F.when(kind == "integer", l.cast("double"))
         .when(kind == "floating", d)
