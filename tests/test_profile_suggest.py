@@ -146,3 +146,36 @@ def test_profile_passes_do_not_grow_with_columns(spark, workdir):
     assert tree.count("Scan parquet") == 1
     assert tree.count("Exchange") == 1
     assert "Expand" not in tree
+
+
+def test_column_quartiles_within_rank_error(spark, sf001):
+    import pyarrow.parquet as pq
+
+    got = {(r["table_name"], r["column_name"]): r for r in profiles.quantiles_report(spark, sf001).collect()}
+    for table in ("num", "pre"):
+        data = pq.read_table(f"{sf001}/{table}.parquet")
+        for name in data.column_names:
+            key = (table, name)
+            if key not in got:
+                continue
+            values = sorted(float(v) for v in data.column(name).to_pylist() if v is not None)
+            n = len(values)
+            for q, field in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+                estimate = got[key][field]
+                if n == 0:
+                    assert estimate is None
+                    continue
+                target = math.ceil(q * n)
+                lo = next(i for i, v in enumerate(values) if v == estimate) + 1
+                hi = n - next(i for i, v in enumerate(reversed(values)) if v == estimate)
+                assert lo - 0.01 * n <= target <= hi + 0.01 * n, (key, field)
+
+
+def test_profile_runs_accumulate(spark, sf0001, workdir):
+    from veritab.plans import quality
+
+    first = quality.profile_tables(spark, sf0001, workdir, run_id="20240101_000000").collect()
+    second = quality.profile_tables(spark, sf0001, workdir, run_id="20240101_000001").collect()
+    assert len(first) == len(second) == 47
+    stored = spark.read.parquet(f"{workdir}/*/profile/*").groupBy("run_id").count().collect()
+    assert {r["run_id"]: r["count"] for r in stored} == {"20240101_000000": 47, "20240101_000001": 47}

@@ -1,20 +1,21 @@
 """Column profiling in a fixed number of passes, whatever the number of columns.
 
-Pass 1, ``column_summary``: one scan computes, for every column at once, the
-row count, non-NULL count, an approximate distinct count, the value classes of
-text columns, and numeric statistics (optionally approximate quartiles), as an
+``column_summary``: one scan computes, for every column at once, the row count,
+the non-NULL count and, on request, an approximate distinct count, the value
+classes of text columns, numeric statistics and approximate quartiles, as an
 aggregation grouped by column over the unpivoted rows.
 
-Pass 2, ``value_counts``: the chosen columns are unpivoted into
-``(column_name, value)`` pairs and counted with one ``groupBy``. Partial
-aggregation on the map side means a value held by a third of all rows costs
-one row per task in the shuffle, not a third of the table. Exact distinct
-counts and histograms are derived from these counts.
-
-Histograms only need low-cardinality columns. They are chosen from the pass-1
-estimate with generous slack and then limited exactly, so high-cardinality
-columns never enter the histogram shuffle and the result does not depend on
-the estimate's error.
+``typed_value_counts``: every column is unpivoted into ``(column, value)``
+pairs, with the value kept in a typed slot, and counted with one ``groupBy``.
+Partial aggregation on the map side means a value held by a third of all rows
+costs one row per task in the shuffle, not a third of the table. Exact
+distinct counts, histograms and the full ``profile`` are derived from these
+counts.
+
+Histograms only need low-cardinality columns. Candidates are chosen from a
+small distinct-count sketch with generous slack and the 120-value limit is then
+applied exactly, so high-cardinality columns never enter the histogram shuffle
+and the result does not depend on the sketch's error.
 """
 
 from __future__ import annotations
@@ -33,16 +34,12 @@ from veritab.functions.values import (
     INTEGRAL,
     UNKNOWN,
     as_number,
-    canonical_text,
     canonical_value,
     detected_type,
     is_floating_type,
     is_integer_type,
     is_numeric_type,
     is_string_type,
-    looks_boolean,
-    looks_fractional,
-    looks_integral,
 )
 from veritab.operators.metrics import quote_name
 from veritab.operators.parallel import spread
@@ -441,13 +438,6 @@ def distinct_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def histogram_candidates(summary: DataFrame, kinds: Sequence[str], max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> DataFrame:
-    """Columns of the given kinds whose estimated distinct count may be within the limit."""
-    return summary.where(
-        F.col("data_type").isin(*kinds) & (F.col("approx_distinct") <= F.lit(int(max_distinct * ESTIMATE_SLACK) + 10))
-    )
-
-
 def histograms(
     df: DataFrame,
     columns: Sequence[str],
@@ -475,12 +465,6 @@ def histograms(
     return with_stats.where(F.col("n_distinct") <= max_distinct)
 
 
-def low_cardinality_columns(summary_rows, kinds: Sequence[str], max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> list[str]:
-    """Names of histogram candidates from collected summary rows (one row per column)."""
-    limit = int(max_distinct * ESTIMATE_SLACK) + 10
-    return [r["column_name"] for r in summary_rows if r["data_type"] in kinds and r["approx_distinct"] <= limit]
-
-
 # A coarse sketch is enough to choose candidates: the limit is applied exactly afterwards.
 CANDIDATE_RSD = 0.05
 
