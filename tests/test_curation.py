@@ -84,3 +84,18 @@ def test_lookup_is_broadcast_and_tag_filter_reaches_the_scan(spark, sf001):
     )
     assert "ReadSchema: struct<adsh:string,tag:string,version:string,ddate:int,qtrs:int,uom:string,value:double>" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_filing_split_gives_the_plain_join(spark):
+    from veritab.operators.joins import hot_keys, join_splitting_hot_keys
+
+    t = tables(spark)
+    # Made-up skew: filing A1 holds most of the numbers.
+    hot = spark.createDataFrame([("A1", "Assets", "v2019", None, 20191231, 0, "USD", float(i), None) for i in range(300)], t["num"].schema)
+    num = t["num"].unionByName(hot)
+    assert hot_keys(num, "adsh") == ["A1"]
+    split = facts.curate_facts(t["sub"], num, t["sic"], split_hot_filings=True)
+    plain = facts.curate_facts(t["sub"], num, t["sic"])
+    assert rows(split) == rows(plain) and len(rows(plain)) == 305
+    both = join_splitting_hot_keys(num, t["sub"].select("adsh", "name"), "adsh")
+    assert rows(both) == rows(num.join(t["sub"].select("adsh", "name"), "adsh"))

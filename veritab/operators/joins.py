@@ -25,3 +25,51 @@ def lookup_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     shuffled join, with adaptive execution splitting skewed keys.
     """
     return F.broadcast(df) if bounded_rows(df, max_rows) else df
+
+
+# A key holding more than this share of the large side's rows is joined apart.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding more than ``share`` of ``big``'s rows; never more than ``1 / share`` keys.
+
+    One grouped count (partial aggregation absorbs the hot keys themselves)
+    and a row count; only the few qualifying keys reach the driver.
+    """
+    total = big.count()
+    if total == 0:
+        return []
+    limit = int(1 / share)
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.where(F.col("n") > F.lit(share * total)).orderBy(F.col("n").desc()).limit(limit).collect()
+    return [r[key] for r in rows]
+
+
+def join_splitting_hot_keys(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    share: float = HOT_KEY_SHARE,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Inner equi-join of ``big`` and ``small`` on ``key`` that splits hot keys off.
+
+    Rows of ``big`` whose key holds more than ``share`` of its rows are joined
+    against a broadcast of the matching ``small`` rows, checked to be at most
+    ``max_rows``; all other rows take an ordinary shuffled join. A key holding
+    a third of the table is then spread over every task that reads it instead
+    of landing in one reduce partition. Without hot keys, or when their
+    ``small`` rows exceed the bound, this is the plain join (where adaptive
+    execution still splits skewed partitions).
+    """
+    keys = hot_keys(big, key, share)
+    if not keys:
+        return big.join(small, key, "inner")
+    is_hot = F.col(key).isin(*keys)
+    hot_small = small.where(is_hot)
+    if not bounded_rows(hot_small, max_rows):
+        return big.join(small, key, "inner")
+    cold = big.where(~is_hot).join(small.where(~is_hot), key, "inner")
+    hot = big.where(is_hot).join(F.broadcast(hot_small), key, "inner")
+    return cold.unionByName(hot)

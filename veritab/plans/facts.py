@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.operators.joins import lookup_side
+from veritab.operators.joins import join_splitting_hot_keys, lookup_side
 from veritab.plans.tables import read_tables
 
 # The concepts published in the curated table, matched exactly (case-sensitive).
@@ -38,15 +38,24 @@ def with_industry(sub: DataFrame, sic: DataFrame) -> DataFrame:
     return sub.join(lookup, sub["sic"] == lookup["sic_code"], "left")
 
 
-def curate_facts(sub: DataFrame, num: DataFrame, sic: DataFrame, tags=KEY_TAGS) -> DataFrame:
+def curate_facts(
+    sub: DataFrame, num: DataFrame, sic: DataFrame, tags=KEY_TAGS, split_hot_filings: bool = False
+) -> DataFrame:
     """Facts with one of ``tags``, joined to their filing and industry.
 
     The tag filter reaches the ``num`` scan as a pushed-down ``In`` predicate.
     Filings without a wanted fact and facts without a filing are dropped (an
     inner join on ``adsh``); repeated rows on either side all survive.
+
+    With ``split_hot_filings``, filings holding a large share of the facts are
+    found first and joined through a broadcast of their few filing rows (see
+    ``join_splitting_hot_keys``); this costs one extra aggregation over the
+    filing keys of the facts and keeps a dominant filing from becoming one task.
     """
     facts = num.where(F.col("tag").isin(*tags)).select(*FACT_COLUMNS)
     filings = with_industry(sub.select("adsh", "name", "sic"), sic)
+    if split_hot_filings:
+        return join_splitting_hot_keys(facts, filings, "adsh").select(*CURATED_COLUMNS)
     return filings.join(facts, "adsh", "inner").select(*CURATED_COLUMNS)
 
 
@@ -84,17 +93,21 @@ def filings_with_industry(sub: DataFrame, sic: DataFrame) -> DataFrame:
     )
 
 
-def filing_facts_left(sub: DataFrame, num: DataFrame) -> DataFrame:
+def filing_facts_left(sub: DataFrame, num: DataFrame, split_hot_filings: bool = False) -> DataFrame:
     """Each filing with all its numbers; a filing without numbers appears once with NULL facts.
 
     Written as an inner join plus the filings that have no number (an anti
     join against the distinct filing keys of ``num``), so both joins can be
-    split by adaptive execution when one filing holds a large share of ``num``.
+    split when one filing holds a large share of ``num``: by adaptive
+    execution, or up front with ``split_hot_filings``.
     """
     fact_cols = [c for c in FACT_COLUMNS if c != "adsh"]
     filings = sub.select("adsh", "name")
     facts = num.select(*FACT_COLUMNS)
-    matched = filings.join(facts, "adsh", "inner")
+    if split_hot_filings:
+        matched = join_splitting_hot_keys(facts, filings, "adsh")
+    else:
+        matched = filings.join(facts, "adsh", "inner")
     reported = num.select("adsh").distinct()
     unmatched = filings.join(reported, "adsh", "left_anti").select(
         "adsh", "name", *[F.lit(None).cast(num.schema[c].dataType).alias(c) for c in fact_cols]
@@ -227,7 +240,7 @@ def filings_with_industry_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def filing_facts_left_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub, num = read_tables(spark, tables_dir, "sub", "num")
-    return filing_facts_left(sub, num)
+    return filing_facts_left(sub, num, split_hot_filings=True)
 
 
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

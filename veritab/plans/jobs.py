@@ -69,7 +69,7 @@ def publish_curated_facts(
     sub = read_dataset(spark, raw_root, "submission")
     num = read_dataset(spark, raw_root, "numbers")
     sic = read_tsv(spark, f"{raw_root.rstrip('/')}/{SIC_FILE}", SIC_SCHEMA)
-    facts = curate_facts(sub, num, sic)
+    facts = curate_facts(sub, num, sic, split_hot_filings=True)
     replace_table(facts, table_name, table_path)
     published = spark.table(table_name)
     write_csv_single_file(published, csv_dir, header=True)
