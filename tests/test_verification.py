@@ -194,3 +194,10 @@ def test_suite_is_one_scan_without_python(spark, sf001):
     assert tree.count("Scan parquet") == 1
     assert "Exchange" in tree and tree.count("HashAggregate") == 2
     assert "Python" not in tree
+
+
+def test_rename_ignores_absent_names(spark):
+    report = verify(tables(spark)["num"], suites.number_keys_suite()).report(spark)
+    renamed = suites.rename_columns(report, {**suites.PUBLISHED_REPORT_NAMES, "not_there": "x"})
+    assert renamed.columns == ["check", "check_level", "status", "constraint", "result", "message"]
+    assert [tuple(r) for r in renamed.collect()] == [tuple(r) for r in report.collect()]

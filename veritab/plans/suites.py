@@ -209,6 +209,24 @@ def compliance_shares_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+# Shorter column names for publishing reports to readers outside the team.
+PUBLISHED_REPORT_NAMES = {
+    "check_status": "status",
+    "constraint_status": "result",
+    "constraint_message": "message",
+}
+
+
+def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
+    """Rename columns by ``mapping``; names the frame does not have are ignored."""
+    return df.withColumnsRenamed(mapping)
+
+
+def published_number_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number-key report with its published column names."""
+    return rename_columns(number_keys_report(spark, tables_dir), PUBLISHED_REPORT_NAMES)
+
+
 def status_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verification_status_summary(four_dataset_reports(spark, tables_dir))
 
@@ -401,3 +419,8 @@ SELECT a."constraint", a.constraint_status AS status_a, b.constraint_status AS s
 FROM ({_report_sql("num", numbers_suite(), where="ddate IS NOT NULL AND ddate < 20170101")}) AS a
 FULL JOIN ({NUMBERS_REPORT_SQL}) AS b ON a."constraint" = b."constraint"
 """
+
+PUBLISHED_NUMBER_KEYS_REPORT_SQL = (
+    'SELECT "check", check_level, check_status AS status, "constraint", constraint_status AS result, '
+    f"constraint_message AS message FROM ({NUMBER_KEYS_REPORT_SQL}) AS report"
+)
