@@ -383,9 +383,10 @@ def profile(df: DataFrame) -> DataFrame:
         F.sum(weighted).alias("n_numbers"),
     ).withColumn("mean_value", F.col("sum_value") / F.col("n_numbers"))
     means = F.broadcast(first.select("k", F.col("mean_value").alias("mu")))
+    # No filter on ``x`` here: the value counts stay the same subtree as above,
+    # so Spark reuses their exchange instead of scanning the table again.
     second = (
-        values.where(F.col("x").isNotNull())
-        .join(means, "k")
+        values.join(means, "k")
         .groupBy("k")
         .agg(F.sum(n * (F.col("x") - F.col("mu")) * (F.col("x") - F.col("mu"))).alias("m2"))
     )
