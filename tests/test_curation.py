@@ -99,3 +99,4 @@ def test_hot_filing_split_gives_the_plain_join(spark):
     assert rows(split) == rows(plain) and len(rows(plain)) == 305
     both = join_splitting_hot_keys(num, t["sub"].select("adsh", "name"), "adsh")
     assert rows(both) == rows(num.join(t["sub"].select("adsh", "name"), "adsh"))
+

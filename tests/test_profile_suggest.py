@@ -179,3 +179,13 @@ def test_profile_runs_accumulate(spark, sf0001, workdir):
     assert len(first) == len(second) == 47
     stored = spark.read.parquet(f"{workdir}/*/profile/*").groupBy("run_id").count().collect()
     assert {r["run_id"]: r["count"] for r in stored} == {"20240101_000000": 47, "20240101_000001": 47}
+
+
+def test_full_profile_reads_the_table_once(spark, sf001):
+    from fixtures import plan_text
+
+    df = profiles.column_profile(spark.read.parquet(f"{sf001}/num.parquet"))
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert final.count("ReusedExchange") >= 2

@@ -51,25 +51,30 @@ def join_splitting_hot_keys(
     small: DataFrame,
     key: str,
     share: float = HOT_KEY_SHARE,
+    salts: int | None = None,
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``key`` that splits hot keys off.
-
-    Rows of ``big`` whose key holds more than ``share`` of its rows are joined
-    against a broadcast of the matching ``small`` rows, checked to be at most
-    ``max_rows``; all other rows take an ordinary shuffled join. A key holding
-    a third of the table is then spread over every task that reads it instead
-    of landing in one reduce partition. Without hot keys, or when their
-    ``small`` rows exceed the bound, this is the plain join (where adaptive
-    execution still splits skewed partitions).
+    """Inner equi-join of ``big`` and ``small`` on ``key`` that spreads hot keys.
+
+    Rows of ``big`` whose key holds more than ``share`` of its rows get a
+    random salt in ``[0, salts)``; the ``small`` rows of those keys (checked
+    to be at most ``max_rows``) are repeated once per salt, every other row
+    has salt 0, and the join runs on ``(key, salt)``. A key holding a third of
+    the table is then spread over ``salts`` reduce tasks, ``big`` is still
+    read once, and only the few hot ``small`` rows are copied. Any salt a
+    retried task draws has its partner, so results stay exact. Without hot
+    keys, or when their ``small`` rows exceed the bound, this is the plain
+    join, where adaptive execution still splits skewed partitions.
     """
     keys = hot_keys(big, key, share)
     if not keys:
         return big.join(small, key, "inner")
     is_hot = F.col(key).isin(*keys)
-    hot_small = small.where(is_hot)
-    if not bounded_rows(hot_small, max_rows):
+    if not bounded_rows(small.where(is_hot), max_rows):
         return big.join(small, key, "inner")
-    cold = big.where(~is_hot).join(small.where(~is_hot), key, "inner")
-    hot = big.where(is_hot).join(F.broadcast(hot_small), key, "inner")
-    return cold.unionByName(hot)
+    n = salts or max(2, big.sparkSession.sparkContext.defaultParallelism)
+    salted_big = big.withColumn("_salt", F.when(is_hot, (F.rand() * n).cast("int")).otherwise(F.lit(0)))
+    salted_small = small.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return salted_big.join(salted_small, [key, "_salt"], "inner").drop("_salt")
