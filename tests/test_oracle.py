@@ -77,6 +77,7 @@ def same(spark_df, duck, sql):
         (facts.key_fact_rows_report, facts.KEY_FACT_ROWS_SQL),
         (facts.curated_facts_sql_report, facts.CURATED_FACTS_SQL),
         (profiles.table_sizes_report, profiles.TABLE_SIZES_SQL),
+        (quality.filing_timeliness_report, quality.FILING_TIMELINESS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

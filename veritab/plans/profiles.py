@@ -151,8 +151,19 @@ def suggestion_inputs(df: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[Data
 
 
 def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every default-rule suggestion for every column of ``df``.
+
+    The result (a few rows per column) is checkpointed to the session's
+    checkpoint folder, which cuts its lineage, and the persisted summary and
+    histograms are released. Without a checkpoint folder they stay cached.
+    """
     summary, hist = suggestion_inputs(df, rules)
-    return all_suggestions(summary, hist, rules)
+    result = all_suggestions(summary, hist, rules)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        result = result.coalesce(1).checkpoint(eager=True)
+        summary.unpersist()
+        hist.unpersist()
+    return result
 
 
 def rule_for_table(rule: str, df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.functions.dates import quarter_label
+from veritab.functions.dates import date_from_yyyymmdd, quarter_label
 from veritab.operators.checks import Check, CheckLevel
 from veritab.operators.metrics import quote_name
 from veritab.operators.profile import QUANTILE_ACCURACY
@@ -132,6 +132,36 @@ def completeness_by_quarter(num: DataFrame, sub: DataFrame) -> DataFrame:
     )
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def filing_timeliness(sub: DataFrame) -> DataFrame:
+    """Per form type: filings, days from balance-sheet date to filing, and late acceptances.
+
+    Repeated filing rows are copies, so filings are counted once per
+    accession number. ``mean_days_to_file`` and ``max_days_to_file`` use the
+    filings whose ``period`` and ``filed`` are both valid ``yyyyMMdd`` dates;
+    ``n_accepted_late`` counts filings accepted more than one calendar day
+    (UTC) after their filing date.
+    """
+    filings = sub.select("adsh", "form", "period", "filed", "accepted").distinct()
+    filed = date_from_yyyymmdd(F.col("filed"))
+    days_to_file = F.datediff(filed, date_from_yyyymmdd(F.col("period")))
+    accepted_day = F.floor(F.unix_micros(F.col("accepted")) / F.lit(MICROS_PER_DAY))
+    late = (accepted_day - F.unix_date(filed)) > 1
+    return filings.groupBy("form").agg(
+        F.count(F.lit(1)).alias("n_filings"),
+        F.count(days_to_file).alias("n_dated"),
+        F.avg(days_to_file).alias("mean_days_to_file"),
+        F.max(days_to_file).alias("max_days_to_file"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("n_accepted_late"),
+    )
+
+
+def filing_timeliness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filing_timeliness(read_table(spark, tables_dir, "sub"))
+
+
 def check_from_suggestions(rows) -> Check:
     """A check holding every suggested constraint (rows of ``suggestions``)."""
     check = Check(CheckLevel.ERROR, "Suggested constraints")
@@ -310,3 +340,23 @@ def _completeness_by_quarter_sql() -> str:
 COMPLETENESS_BY_QUARTER_SQL = _completeness_by_quarter_sql()
 QUARANTINED_SUBMISSIONS_SQL = suites_sql.QUARANTINED_SUBMISSIONS_SQL
 QUARANTINED_NUMBERS_SQL = suites_sql.QUARANTINED_NUMBERS_SQL
+
+
+def _date_sql(column: str) -> str:
+    return (
+        f"CASE WHEN length(CAST({column} AS VARCHAR)) = 8 "
+        f"THEN CAST(try_strptime(CAST({column} AS VARCHAR), '%Y%m%d') AS DATE) END"
+    )
+
+
+FILING_TIMELINESS_SQL = f"""
+WITH filings AS (SELECT DISTINCT adsh, form, period, filed, accepted FROM sub),
+dated AS (
+  SELECT form, {_date_sql("filed")} - {_date_sql("period")} AS days_to_file,
+         floor(epoch_us(accepted) / {MICROS_PER_DAY}) - ({_date_sql("filed")} - DATE '1970-01-01') > 1 AS late
+  FROM filings)
+SELECT form, CAST(count(*) AS BIGINT) AS n_filings, CAST(count(days_to_file) AS BIGINT) AS n_dated,
+       avg(days_to_file) AS mean_days_to_file, max(days_to_file) AS max_days_to_file,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS n_accepted_late
+FROM dated GROUP BY form
+"""
