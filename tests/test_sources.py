@@ -74,10 +74,17 @@ def test_catalog_table_is_replaced(spark, odd, workdir):
 
 def test_partitioned_reports_keep_runs(spark, odd, workdir):
     report = jobs.verification_report(odd, submission_keys_suite())
-    for run in ("20200101_000000", "20200101_000001", "20200101_000001"):
-        catalog.upsert_partitions(report.selectExpr("*", "'submission' AS dataset", f"'{run}' AS run_id"), "odd_reports", f"{workdir}/r", ("dataset", "run_id"))
+    for run in ("20200101_000000", "20200101_000001", "20200101_000002"):
+        catalog.append_partitions(report.selectExpr("*", "'submission' AS dataset", f"'{run}' AS run_id"), "odd_reports", f"{workdir}/r", ("dataset", "run_id"))
     counts = {r["run_id"]: r["count"] for r in spark.table("odd_reports").groupBy("run_id").count().collect()}
-    assert counts == {"20200101_000000": 2, "20200101_000001": 2}
+    assert counts == {"20200101_000000": 2, "20200101_000001": 2, "20200101_000002": 2}
+
+
+def test_replacing_a_table_keeps_earlier_files(spark, odd, workdir):
+    first = catalog.replace_table(odd.limit(1), "odd_kept", f"{workdir}/k")
+    second = catalog.replace_table(odd, "odd_kept", f"{workdir}/k")
+    assert first != second and os.listdir(first)
+    assert multiset(spark.table("odd_kept")) == multiset(odd)
 
 
 def test_header_check_rejects_misaligned_files(spark, odd, workdir):

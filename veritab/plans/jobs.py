@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veritab.operators.checks import Check
@@ -28,7 +30,7 @@ from veritab.operators.verify import (
 from veritab.plans.facts import CURATED_COLUMNS, curate_facts
 from veritab.plans.profiles import column_profile, suggestions, union_all
 from veritab.plans.tables import DATASETS, SCHEMAS, SIC_SCHEMA
-from veritab.sources.catalog import replace_table, run_folder, run_stamp, upsert_partitions
+from veritab.sources.catalog import append_partitions, replace_table, run_folder, run_stamp
 from veritab.sources.delimited import dataset_files, read_csv, read_tsv, write_csv, write_csv_single_file
 
 SIC_FILE = "sic_code_industry.txt"
@@ -122,7 +124,7 @@ def verify_datasets(
         reports.append(report.select(F.lit(label).alias("dataset"), F.lit(run_id).alias("run_id"), "*"))
     combined = union_all(reports)
     if table_name:
-        upsert_partitions(
+        append_partitions(
             combined.select(*REPORT_SCHEMA.fieldNames(), "dataset", "run_id"), table_name, table_path, ("dataset", "run_id")
         )
     return combined
@@ -241,19 +243,30 @@ def quarantine_split(df: DataFrame, check: Check, out_dir: str) -> tuple[DataFra
 
 
 def add_delivery_state(df: DataFrame, checks: list[Check], state_root: str, delivery: str) -> None:
-    """Measure one delivery and store its mergeable metric state under ``delivery=<id>``.
+    """Measure one delivery and store its mergeable metric state.
 
-    Storing replaces that delivery's earlier state, so a rerun of the same
-    delivery is never counted twice.
+    Each measurement is stored as a new attempt of that delivery, stamped
+    with the time it was stored; merging uses only the latest attempt of each
+    delivery, so a rerun of a delivery replaces its earlier state in the
+    merge without counting it twice, and nothing stored is deleted.
     """
-    state = metric_state(df, checks)
-    state.write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/delivery={delivery}")
+    attempt = f"{run_stamp()}-{uuid.uuid4().hex[:8]}"
+    state = metric_state(df, checks).select(
+        "*", F.lit(delivery).alias("delivery_id"), F.current_timestamp().alias("stored_at")
+    )
+    state.write.mode("errorifexists").parquet(f"{state_root.rstrip('/')}/attempt={attempt}")
 
 
-def report_from_states(spark: SparkSession, checks: list[Check], schema, state_root: str) -> DataFrame:
-    """The verification report of all stored deliveries, from their states alone."""
+def latest_states(spark: SparkSession, state_root: str) -> DataFrame:
+    """The latest stored state of every delivery (one row per delivery)."""
     states = spark.read.parquet(state_root)
-    merged = combine_states(states, checks, schema).first().asDict()
+    newest = Window.partitionBy("delivery_id").orderBy(F.col("stored_at").desc(), F.col("attempt").desc())
+    return states.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def report_from_states(spark: SparkSession, checks: list[Check], schema, state_root: str) -> DataFrame:
+    """The verification report of all stored deliveries, from their latest states alone."""
+    merged = combine_states(latest_states(spark, state_root), checks, schema).first().asDict()
     return evaluate(checks, schema, merged).report(spark)
 
 

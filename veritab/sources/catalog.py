@@ -21,38 +21,36 @@ def run_folder(root: str, dataset: str, kind: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{dataset}/{kind}/{run_id}"
 
 
-def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> None:
-    """Create or replace an external table ``name`` whose files live at ``path``.
+def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> str:
+    """Create or replace the external table ``name`` with the rows of ``df``; return its folder.
 
-    Replacing drops the old definition and rewrites the files at ``path``;
-    the write runs in parallel.
+    Every call writes into a new folder under ``path`` and points the table
+    at it, so reading the table by name gives only the latest rows while
+    nothing already stored is deleted (dropping an external table keeps its
+    files). The write runs in parallel.
     """
-    df.write.format(fmt).option("path", path).mode("overwrite").saveAsTable(name)
+    location = f"{path.rstrip('/')}/{run_stamp()}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).option("path", location).mode("overwrite").saveAsTable(name)
+    return location
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def upsert_partitions(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
-    """Add ``df``'s partitions to an external partitioned table, replacing only those partitions.
+def append_partitions(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
+    """Add ``df``'s rows to an external table partitioned by ``partition_by``.
 
-    The first call creates the table; later calls overwrite just the
-    partitions present in ``df`` (dynamic partition overwrite), so runs with
-    different ids coexist and a rerun of one id replaces its own rows.
+    The first call creates the table at ``path``; later calls append. Runs
+    carry unique run ids, so each run adds its own partitions and earlier
+    runs stay untouched.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         df.write.format(fmt).option("path", path).partitionBy(*partition_by).mode("errorifexists").saveAsTable(name)
         return
     columns = spark.table(name).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.select(*columns).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    df.select(*columns).write.insertInto(name, overwrite=False)
 
 
 def shared_root(spark: SparkSession) -> str:
