@@ -153,17 +153,16 @@ def suggestion_inputs(df: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[Data
 def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every default-rule suggestion for every column of ``df``.
 
-    The result (a few rows per column) is checkpointed to the session's
-    checkpoint folder, which cuts its lineage, and the persisted summary and
-    histograms are released. Without a checkpoint folder they stay cached.
+    The result is at most six rows per column, each with at most the
+    histogram limit of values, so it is collected once and returned as a
+    local DataFrame; the persisted summary and histograms are then released.
     """
     summary, hist = suggestion_inputs(df, rules)
     result = all_suggestions(summary, hist, rules)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        result = result.coalesce(1).checkpoint(eager=True)
-        summary.unpersist()
-        hist.unpersist()
-    return result
+    rows = result.collect()
+    for frame in (summary, hist):
+        frame.unpersist()
+    return df.sparkSession.createDataFrame(rows, result.schema)
 
 
 def rule_for_table(rule: str, df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
