@@ -100,3 +100,17 @@ def test_hot_filing_split_gives_the_plain_join(spark):
     both = join_splitting_hot_keys(num, t["sub"].select("adsh", "name"), "adsh")
     assert rows(both) == rows(num.join(t["sub"].select("adsh", "name"), "adsh"))
 
+
+
+def test_salted_join_spreads_the_hot_key(spark):
+    from fixtures import plan_text
+
+    from veritab.operators.joins import join_splitting_hot_keys
+
+    t = tables(spark)
+    # Made-up skew: filing A2 holds most of the numbers.
+    hot = spark.createDataFrame([("A2", "Assets", "v2019", None, 20191231, 0, "USD", float(i), None) for i in range(200)], t["num"].schema)
+    joined = join_splitting_hot_keys(t["num"].unionByName(hot), t["sub"].select("adsh", "name"), "adsh", salts=4)
+    plan = plan_text(joined)
+    assert "_salt" in plan and "explode" in plan.lower()
+    assert joined.count() == 207

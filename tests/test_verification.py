@@ -201,3 +201,20 @@ def test_rename_ignores_absent_names(spark):
     renamed = suites.rename_columns(report, {**suites.PUBLISHED_REPORT_NAMES, "not_there": "x"})
     assert renamed.columns == ["check", "check_level", "status", "constraint", "result", "message"]
     assert [tuple(r) for r in renamed.collect()] == [tuple(r) for r in report.collect()]
+
+
+def test_filing_timeliness_by_hand(spark):
+    import datetime as dt
+
+    from veritab.plans.quality import filing_timeliness
+
+    # Made-up filings: a repeated row, an invalid period, and a late acceptance.
+    rows = [
+        ("F1", "10-K", 20191231, 20200301, dt.datetime(2020, 3, 1, 12, 0)),
+        ("F1", "10-K", 20191231, 20200301, dt.datetime(2020, 3, 1, 12, 0)),
+        ("F2", "10-K", 20190631, 20190801, dt.datetime(2019, 8, 9, 0, 0)),
+        ("F3", "10-Q", 20200331, 20200410, dt.datetime(2020, 4, 11, 23, 59)),
+    ]
+    df = spark.createDataFrame(rows, "adsh string, form string, period int, filed int, accepted timestamp")
+    got = {r["form"]: tuple(r)[1:] for r in filing_timeliness(df).collect()}
+    assert got == {"10-K": (2, 1, 61.0, 61, 1), "10-Q": (1, 1, 10.0, 10, 0)}
