@@ -78,6 +78,7 @@ def same(spark_df, duck, sql):
         (facts.curated_facts_sql_report, facts.CURATED_FACTS_SQL),
         (profiles.table_sizes_report, profiles.TABLE_SIZES_SQL),
         (quality.filing_timeliness_report, quality.FILING_TIMELINESS_SQL),
+        (quality.restated_facts_report, quality.RESTATED_FACTS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from veritab.functions.dates import date_from_yyyymmdd, quarter_label
 from veritab.operators.checks import Check, CheckLevel
+from veritab.operators.joins import join_splitting_hot_keys
 from veritab.operators.metrics import quote_name
 from veritab.operators.profile import QUANTILE_ACCURACY
 from veritab.operators.verify import verify
@@ -55,6 +56,32 @@ def duplicate_fact_keys(num: DataFrame) -> DataFrame:
     return per_key.where(F.col("n_rows") >= 2).withColumn("conflicting", F.col("n_values") > 1)
 
 
+# A reported fact of a registrant: concept, taxonomy, period, duration, unit and co-registrant.
+RESTATEMENT_KEY = ("tag", "version", "ddate", "qtrs", "uom", "coreg")
+
+
+def restated_facts(sub: DataFrame, num: DataFrame) -> DataFrame:
+    """Facts of one registrant reported by two or more filings with two or more distinct amounts.
+
+    Numbers are first reduced to distinct (filing, fact, amount) rows, then
+    joined to the registrant of each filing (hot filings salted), and counted
+    per (registrant, fact). NULL key parts group together; NULL amounts are
+    not amounts.
+    """
+    filings = sub.select("adsh", "cik").distinct()
+    reported = num.select("adsh", *RESTATEMENT_KEY, "value").distinct()
+    by_registrant = join_splitting_hot_keys(reported, filings, "adsh")
+    counted = by_registrant.groupBy("cik", *RESTATEMENT_KEY).agg(
+        F.count_distinct("adsh").alias("n_filings"),
+        F.count_distinct("value").alias("n_values"),
+    )
+    return counted.where((F.col("n_filings") >= 2) & (F.col("n_values") >= 2))
+
+
+def restated_facts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restated_facts(read_table(spark, tables_dir, "sub"), read_table(spark, tables_dir, "num"))
+
+
 def tag_case_conflicts(num: DataFrame, tag: DataFrame) -> DataFrame:
     """Number tags that match catalog tags only when letter case is ignored."""
     used = num.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -360,3 +387,13 @@ SELECT form, CAST(count(*) AS BIGINT) AS n_filings, CAST(count(days_to_file) AS
        CAST(count(*) FILTER (WHERE late) AS BIGINT) AS n_accepted_late
 FROM dated GROUP BY form
 """
+
+RESTATED_FACTS_SQL = """
+WITH filings AS (SELECT DISTINCT adsh, cik FROM sub),
+reported AS (SELECT DISTINCT n.adsh, f.cik, n.tag, n.version, n.ddate, n.qtrs, n.uom, n.coreg, n.value
+             FROM num n JOIN filings f ON n.adsh = f.adsh)
+SELECT cik, tag, version, ddate, qtrs, uom, coreg,
+       CAST(count(DISTINCT adsh) AS BIGINT) AS n_filings, CAST(count(DISTINCT value) AS BIGINT) AS n_values
+FROM reported GROUP BY cik, tag, version, ddate, qtrs, uom, coreg
+HAVING count(DISTINCT adsh) >= 2 AND count(DISTINCT value) >= 2
+"""
