@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Text handled at once by a Python task. One longer text is handled alone.
 TEXT_BYTES = 4 << 20
@@ -42,6 +43,28 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, end - start)
 
 
+def with_text_columns(df: DataFrame, fields: str, function: Callable[[pa.Array], list[pa.Array]], text: str = "text") -> DataFrame:
+    """Append the columns ``fields`` that ``function`` computes from the column ``text``.
+
+    A column of the same name is replaced; all others stay.
+    """
+    added = StructType.fromDDL(fields)
+    kept = df.drop(*added.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text):
+            columns = [*batch.columns, *function(batch[text])]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *added.names])
+
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *added.fields]))
+
+
+def picked(df: DataFrame, doc_id: str, most: int) -> DataFrame:
+    """At most ``most`` ids of ``df``, spread over all of them and the same in every run."""
+    ids = df.select(doc_id).where(F.col(doc_id).isNotNull()).distinct()
+    return ids.orderBy(F.xxhash64(doc_id), doc_id).limit(most)
+
+
 def over_groups(df: DataFrame, key: str, function: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Call ``function`` on tables of whole groups of ``key`` (a long that is never null).
 
