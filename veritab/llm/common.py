@@ -34,9 +34,11 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``TEXT_BYTES`` of text at most, whatever the length of its rows."""
+    """Cut batches so that each holds about ``TEXT_BYTES`` of text, or items of a list, whatever the length of its rows."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        values = batch[column]
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
         parts = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
         starts = np.flatnonzero(np.diff(parts, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
