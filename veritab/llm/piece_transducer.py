@@ -26,7 +26,7 @@ from veritab.llm.common import table, with_text_columns
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 # Words and pairs that a task remembers; forgetting costs time only.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 @dataclass
@@ -46,6 +46,20 @@ class PieceTransducer:
     shorter: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        self.surface = [b""] * self.size
+        for piece, number in self.ids.items():
+            self.surface[number] = piece.replace(MARK, " ").encode()
+        for byte, number in enumerate(self.byte_ids):
+            self.surface[number] = bytes([byte])
+        # No piece goes on after a mark that follows another character, nor over a line end
+        # that no piece has; so the text is cut there and equal parts are encoded once.
+        if any(MARK in piece.lstrip(MARK) for piece in self.ids):
+            raise ValueError("the model has pieces that reach over a space")
+        alone = "" if any("\n" in piece for piece in self.ids) else "\n"
+        self.part = re.compile(f"{MARK}+[^{MARK}{alone}]*|[^{MARK}{alone}]+|\n")
+
+    def add_arcs(self) -> None:
+        """Compile what encoding needs; decoding does without."""
         for piece in self.ids:
             node = self.trie
             for char in piece:
@@ -56,17 +70,6 @@ class PieceTransducer:
             if before := next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), None):
                 self.shorter[piece] = before
         self.greedy.make_automaton()
-        # No piece goes on after a mark that follows another character, nor over a line end
-        # that no piece has; so the text is cut there and equal parts are encoded once.
-        if any(MARK in piece.lstrip(MARK) for piece in self.ids):
-            raise ValueError("the model has pieces that reach over a space")
-        alone = "" if any("\n" in piece for piece in self.ids) else "\n"
-        self.part = re.compile(f"{MARK}+[^{MARK}{alone}]*|[^{MARK}{alone}]+|\n")
-        self.surface = [b""] * self.size
-        for piece, number in self.ids.items():
-            self.surface[number] = piece.replace(MARK, " ").encode()
-        for byte, number in enumerate(self.byte_ids):
-            self.surface[number] = bytes([byte])
 
     def __reduce__(self):
         return PieceTransducer, (self.ids, self.scores, self.byte_ids, self.size)
@@ -188,6 +191,8 @@ class PieceTransducer:
     def encode(self, text: str) -> array:
         out = array("i")
         if text:
+            if not self.trie:
+                self.add_arcs()
             words = self.words
             for word in self.part.findall(MARK + text.replace(" ", MARK)):
                 path = words.get(word)
