@@ -11,6 +11,7 @@ one that merging the whole text gives, so exactly one path has a finite weight.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -29,10 +30,21 @@ MARK = "▁"
 REMEMBERED = 200_000
 
 
+# Models that this process has received, so that its tasks share one and what it remembers.
+_RECEIVED: dict[str, PieceTransducer] = {}
+
+
+def _receive(name: str, *parts) -> PieceTransducer:
+    if name not in _RECEIVED:
+        _RECEIVED[name] = PieceTransducer(name, *parts)
+    return _RECEIVED[name]
+
+
 @dataclass
 class PieceTransducer:
-    """The compiled model: ids and merge scores of the pieces, and the ids of the 256 bytes."""
+    """The compiled model: ids and merge scores of the pieces, and the ids of the 256 bytes. ``name`` is its file's digest."""
 
+    name: str
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
@@ -72,7 +84,7 @@ class PieceTransducer:
         self.greedy.make_automaton()
 
     def __reduce__(self):
-        return PieceTransducer, (self.ids, self.scores, self.byte_ids, self.size)
+        return _receive, (self.name, self.ids, self.scores, self.byte_ids, self.size)
 
     def merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """Scores of the merges that build a piece, best first, and its first and last part before each and after all.
@@ -224,7 +236,8 @@ def compile_model(path: str | None = None) -> PieceTransducer:
 
     model = sentencepiece_model_pb2.ModelProto()
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
-        model.ParseFromString(file.read())
+        data = file.read()
+    model.ParseFromString(data)
     rules = model.normalizer_spec
     plain = not rules.precompiled_charsmap and rules.add_dummy_prefix and not rules.remove_extra_whitespaces
     if model.trainer_spec.model_type != 2 or not model.trainer_spec.byte_fallback or not plain:
@@ -232,7 +245,8 @@ def compile_model(path: str | None = None) -> PieceTransducer:
     normal, byte = 1, 6  # types of pieces in the model file
     ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == normal}
     scores = {p.piece: p.score for p in model.pieces if p.type == normal}
-    return PieceTransducer(ids, scores, [i for i, p in enumerate(model.pieces) if p.type == byte], len(model.pieces))
+    name = hashlib.sha256(data).hexdigest()
+    return PieceTransducer(name, ids, scores, [i for i, p in enumerate(model.pieces) if p.type == byte], len(model.pieces))
 
 
 def with_pieces(df: DataFrame, model: PieceTransducer) -> DataFrame:
