@@ -36,6 +36,7 @@ def test_whole_documents(spark, model, library, sf0001):
     rows = with_decoded(with_pieces(documents, model), model).collect()
     assert len(rows) == documents.count()
     assert all(r.pieces == library.encode(r.text) and r.decoded == r.text for r in rows)
+    assert with_pieces(documents, model, decoded=True).collect() == rows
 
 
 def test_odd_rows(spark, model):

@@ -249,20 +249,27 @@ def compile_model(path: str | None = None) -> PieceTransducer:
     return PieceTransducer(name, ids, scores, [i for i, p in enumerate(model.pieces) if p.type == byte], len(model.pieces))
 
 
-def with_pieces(df: DataFrame, model: PieceTransducer) -> DataFrame:
-    """Append ``pieces``, the ids of the whole ``text``. A null text has null, an empty one an empty list."""
+def with_pieces(df: DataFrame, model: PieceTransducer, decoded: bool = False) -> DataFrame:
+    """Append ``pieces``, the ids of the whole ``text``. A null text has null, an empty one an empty list.
+
+    With ``decoded``, the text that the ids give back is appended too, as ``with_decoded`` would do.
+    """
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        flat, ends, missing = array("i"), array("i", [0]), []
+        flat, ends, missing, back = array("i"), array("i", [0]), [], []
         for text in texts.to_pylist():
             missing.append(text is None)
-            flat.extend(model.encode(text or ""))
+            ids = model.encode(text or "")
+            flat.extend(ids)
             ends.append(len(flat))
+            if decoded:
+                back.append(None if text is None else model.decode(ids))
         values = pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)])
         offsets = pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)])
-        return [pa.ListArray.from_arrays(offsets, values, mask=pa.array(missing, pa.bool_()))]
+        pieces = pa.ListArray.from_arrays(offsets, values, mask=pa.array(missing, pa.bool_()))
+        return [pieces, pa.array(back, pa.string())] if decoded else [pieces]
 
-    return with_text_columns(df, "pieces array<int>", run)
+    return with_text_columns(df, "pieces array<int>" + ", decoded string" * decoded, run)
 
 
 def with_decoded(df: DataFrame, model: PieceTransducer) -> DataFrame:
@@ -279,5 +286,5 @@ def with_decoded(df: DataFrame, model: PieceTransducer) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of all ``documents`` and the texts decoded from them."""
-    model = compile_model()
-    return with_decoded(with_pieces(table(spark, folder, "documents").select("doc_id", "text"), model), model).drop("text")
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return with_pieces(documents, compile_model(), decoded=True).drop("text")
