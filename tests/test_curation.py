@@ -86,31 +86,26 @@ def test_lookup_is_broadcast_and_tag_filter_reaches_the_scan(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_hot_filing_split_gives_the_plain_join(spark):
-    from veritab.operators.joins import hot_keys, join_splitting_hot_keys
-
-    t = tables(spark)
-    # Made-up skew: filing A1 holds most of the numbers.
-    hot = spark.createDataFrame([("A1", "Assets", "v2019", None, 20191231, 0, "USD", float(i), None) for i in range(300)], t["num"].schema)
-    num = t["num"].unionByName(hot)
-    assert hot_keys(num, "adsh") == ["A1"]
-    split = facts.curate_facts(t["sub"], num, t["sic"], split_hot_filings=True)
-    plain = facts.curate_facts(t["sub"], num, t["sic"])
-    assert rows(split) == rows(plain) and len(rows(plain)) == 305
-    both = join_splitting_hot_keys(num, t["sub"].select("adsh", "name"), "adsh")
-    assert rows(both) == rows(num.join(t["sub"].select("adsh", "name"), "adsh"))
-
-
-
-def test_salted_join_spreads_the_hot_key(spark):
-    from fixtures import plan_text
-
-    from veritab.operators.joins import join_splitting_hot_keys
-
+def test_adaptive_execution_splits_a_hot_filing(spark, sf001):
+    """One filing holds a tenth of all numbers; its partition is joined in several tasks."""
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    session = spark.newSession()
+    for key, value in low.items():
+        session.conf.set(key, value)
+    num = session.read.parquet(f"{sf001}/num.parquet").repartition(8)
+    joined = facts.filing_facts_left(session.read.parquet(f"{sf001}/sub.parquet"), num)
+    joined.collect()
+    assert "skew=true" in plan_text(joined, "simple")
+
+
+def test_office_coverage(spark):
     t = tables(spark)
-    # Made-up skew: filing A2 holds most of the numbers.
-    hot = spark.createDataFrame([("A2", "Assets", "v2019", None, 20191231, 0, "USD", float(i), None) for i in range(200)], t["num"].schema)
-    joined = join_splitting_hot_keys(t["num"].unionByName(hot), t["sub"].select("adsh", "name"), "adsh", salts=4)
-    plan = plan_text(joined)
-    assert "_salt" in plan and "explode" in plan.lower()
-    assert joined.count() == 207
+    sic = spark.createDataFrame([(1000, "METAL MINING", "Office A"), (2000, "FOOD PRODUCTS", "Office B")], t["sic"].schema)
+    sub = t["sub"].unionByName(t["sub"].where("adsh = 'A1'"))  # a repeated filing counts once
+    assert rows(facts.office_coverage(spark, sub, t["num"], sic)) == [("Office A", 1, 1), ("Office B", 1, 0), ("unassigned", 2, 0)]

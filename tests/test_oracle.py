@@ -75,7 +75,7 @@ def same(spark_df, duck, sql):
         (suites.status_summary_report, suites.STATUS_SUMMARY_SQL),
         (suites.run_diff_report, suites.RUN_DIFF_SQL),
         (facts.key_fact_rows_report, facts.KEY_FACT_ROWS_SQL),
-        (facts.curated_facts_sql_report, facts.CURATED_FACTS_SQL),
+        (facts.office_coverage_report, facts.OFFICE_COVERAGE_SQL),
         (profiles.table_sizes_report, profiles.TABLE_SIZES_SQL),
         (quality.filing_timeliness_report, quality.FILING_TIMELINESS_SQL),
         (quality.restated_facts_report, quality.RESTATED_FACTS_SQL),

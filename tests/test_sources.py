@@ -66,9 +66,14 @@ def test_single_file_sink(spark, odd, workdir):
     assert multiset(delimited.read_csv(spark, path, SUB_SCHEMA, header=True)) == multiset(odd)
 
 
-def test_catalog_table_is_replaced(spark, odd, workdir):
-    catalog.replace_table(odd.limit(1), "odd_filings", f"{workdir}/t")
-    catalog.replace_table(odd, "odd_filings", f"{workdir}/t")
+def test_catalog_table_is_replaced_at_the_given_path(spark, odd, workdir):
+    catalog.replace_table(odd.limit(1), "odd_filings", f"{workdir}/first")
+    catalog.replace_table(odd, "odd_filings", f"{workdir}/second")
+    assert multiset(spark.table("odd_filings")) == multiset(odd)
+    assert multiset(spark.read.parquet(f"{workdir}/second")) == multiset(odd)
+    assert spark.read.parquet(f"{workdir}/first").count() == 1
+    with pytest.raises(AnalysisException):
+        catalog.replace_table(odd.limit(2), "odd_filings", f"{workdir}/first")
     assert multiset(spark.table("odd_filings")) == multiset(odd)
 
 
@@ -80,22 +85,17 @@ def test_partitioned_reports_keep_runs(spark, odd, workdir):
     assert counts == {"20200101_000000": 2, "20200101_000001": 2, "20200101_000002": 2}
 
 
-def test_replacing_a_table_keeps_earlier_files(spark, odd, workdir):
-    first = catalog.replace_table(odd.limit(1), "odd_kept", f"{workdir}/k")
-    second = catalog.replace_table(odd, "odd_kept", f"{workdir}/k")
-    assert first != second and os.listdir(first)
-    assert multiset(spark.table("odd_kept")) == multiset(odd)
-
-
 def test_header_check_rejects_misaligned_files(spark, odd, workdir):
     odd = odd.where("adsh <> 'A2'")
     folder = f"{workdir}/deliveries"
     delimited.write_tsv(odd.coalesce(1), f"{folder}/good")
     delimited.write_tsv(odd.select(*reversed(odd.columns)).coalesce(1), f"{folder}/reordered")
     delimited.write_tsv(odd.drop("instance").coalesce(1), f"{folder}/missing")
+    os.makedirs(f"{folder}/blank")
+    open(f"{folder}/blank/blank.csv", "w").close()
     rows, files = delimited.read_checked_files(spark, f"{folder}/*/*.csv", SUB_SCHEMA)
     flags = sorted((r["header_ok"], r["n_rows"]) for r in files.collect())
-    assert flags == [(False, 2), (False, 2), (True, 2)]
+    assert flags == [(False, 0), (False, 2), (False, 2), (True, 2)]
     assert multiset(rows) == multiset(odd)
 
 

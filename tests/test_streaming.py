@@ -4,7 +4,9 @@ import glob
 import os
 import shutil
 
+import pytest
 from fixtures import rows, tables
+from pyspark.errors import StreamingQueryException
 
 from veritab import verify
 from veritab.plans import facts, jobs
@@ -50,6 +52,23 @@ def test_stream_report_equals_batch_report(spark, workdir):
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in expected)
 
 
+def test_report_survives_a_batch_cut_short(spark, workdir):
+    t = tables(spark)
+    incoming, report, ckpt = f"{workdir}/in", f"{workdir}/report", f"{workdir}/ckpt"
+    os.makedirs(f"{report}/batch=000000000000/attempt=0/_temporary/0")
+    arrive(deliveries(spark, t["num"], workdir), incoming)
+    result = stream_number_report(spark, incoming, NUM_SCHEMA, number_keys_suite(), report, ckpt)
+    assert rows(result) == sorted(verify(t["num"], number_keys_suite()).rows, key=repr)
+
+
+def test_stream_refuses_a_file_with_swapped_columns(spark, workdir):
+    t = tables(spark)
+    swapped = t["num"].select("tag", "adsh", *t["num"].columns[2:])
+    arrive(deliveries(spark, swapped, workdir, parts=1), f"{workdir}/in")
+    with pytest.raises(StreamingQueryException):
+        stream_curated_facts(spark, f"{workdir}/in", NUM_SCHEMA, t["sub"], t["sic"], f"{workdir}/sink", f"{workdir}/ckpt")
+
+
 def test_incremental_report_counts_each_delivery_once(spark, workdir):
     t = tables(spark)
     files = deliveries(spark, t["num"], workdir, parts=3)

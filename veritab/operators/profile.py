@@ -12,10 +12,9 @@ costs one row per task in the shuffle, not a third of the table. Exact
 distinct counts, histograms and the full ``profile`` are derived from these
 counts.
 
-Histograms only need low-cardinality columns. Candidates are chosen from a
-small distinct-count sketch with generous slack and the 120-value limit is then
-applied exactly, so high-cardinality columns never enter the histogram shuffle
-and the result does not depend on the sketch's error.
+Histograms only need low-cardinality columns. A bitmap of hashed values gives a
+lower bound of each distinct count; columns above the limit by that bound never
+enter the histogram shuffle, and the limit is then applied exactly.
 """
 
 from __future__ import annotations
@@ -42,12 +41,9 @@ from veritab.functions.values import (
     is_string_type,
 )
 from veritab.operators.metrics import quote_name
-from veritab.operators.parallel import spread
 
 # Columns with at most this many distinct values get a histogram.
 HISTOGRAM_MAX_DISTINCT = 120
-# Candidates for histograms are picked from the estimate with this much slack.
-ESTIMATE_SLACK = 2.0
 # Relative standard deviation of the distinct-count estimate.
 DISTINCT_RSD = 0.02
 # Accuracy of the quantile sketch; rank error is at most n / accuracy.
@@ -172,16 +168,7 @@ def column_summary(
         if DISTINCT in measures:
             fields.append(F.col(f"h{i}").alias("h"))
         entries.append(F.struct(*fields))
-    # On a table with fewer splits than cores, spread the rows before the
-    # per-value work: the raw values when text must be classified, otherwise
-    # the small fixed-width forms (flags, numbers, hashes), which shuffle cheaply.
-    base = df.select(*[F.col(quote_name(n)) for n in names])
-    if CLASSES in measures:
-        base = spread(base)
-    prepared = base.select(*codes).select(*forms)
-    if CLASSES not in measures and DISTINCT in measures:
-        prepared = spread(prepared)
-    pairs = prepared.select(F.inline(F.array(*entries)))
+    pairs = df.select(*codes).select(*forms).select(F.inline(F.array(*entries)))
     k = F.col("k")
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
@@ -214,7 +201,17 @@ def column_summary(
         aggs += [_null("double").alias(n) for n in stats]
     if QUANTILES in measures:
         aggs.append(F.percentile_approx("xq", list(QUARTILES), QUANTILE_ACCURACY).alias("qq"))
-    summary = pairs.groupBy("column_name", "data_type").agg(*aggs)
+    # A table without rows has no entries, yet each of its columns gets a row.
+    listed = df.sparkSession.createDataFrame(
+        [(n, type_kind(schema[n].dataType)) for n in names], "column_name string, data_type string"
+    )
+    counted = ["n_rows", "n_present"]
+    if DISTINCT in measures:
+        counted.append("approx_distinct")
+    if want_classes:
+        counted += ["n_integral", "n_fractional", "n_boolean", "n_string"]
+    measured = pairs.groupBy("column_name", "data_type").agg(*aggs)
+    summary = listed.join(measured, ["column_name", "data_type"], "left").fillna(0, counted)
     kind = F.col("data_type")
     is_text = kind == "string"
     classes = [F.col(n) for n in ("n_integral", "n_fractional", "n_boolean", "n_string")]
@@ -466,21 +463,21 @@ def histograms(
     return with_stats.where(F.col("n_distinct") <= max_distinct)
 
 
-# A coarse sketch is enough to choose candidates: the limit is applied exactly afterwards.
-CANDIDATE_RSD = 0.05
-
-
 def histogram_candidates_of(df: DataFrame, kinds: Sequence[str], max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> list[str]:
-    """Columns of the given kinds whose distinct count may be within ``max_distinct``.
+    """Columns of the given kinds that can have at most ``max_distinct`` values.
 
-    One aggregation with a small sketch per column; its single result row
-    (one number per column) is all that reaches the driver.
+    The values of a column are hashed into the 32,768 bits of a bitmap. There are
+    never more bits set than distinct values, so no column within the limit is
+    left out; the few others that pass are dropped by the exact count later. One
+    aggregation, whose single row (one number per column) reaches the driver.
     """
     names = columns_of_kind(df, kinds)
     if not names:
         return []
-    row = df.agg(
-        *[F.approx_count_distinct(F.col(quote_name(n)), CANDIDATE_RSD).alias(f"d{i}") for i, n in enumerate(names)]
-    ).first()
-    limit = int(max_distinct * ESTIMATE_SLACK) + 10
-    return [n for i, n in enumerate(names) if row[f"d{i}"] <= limit]
+    bits = []
+    for i, n in enumerate(names):
+        c = F.col(quote_name(n))
+        bit = F.bitmap_bit_position(F.when(c.isNotNull(), F.xxhash64(c)))
+        bits.append(F.bitmap_count(F.bitmap_construct_agg(bit)).alias(f"d{i}"))
+    row = df.agg(*bits).first()
+    return [n for i, n in enumerate(names) if row[f"d{i}"] <= max_distinct]

@@ -96,6 +96,12 @@ def evaluate(checks: Sequence[Check], schema: StructType, state: dict) -> Verifi
     return VerificationResult(overall, tuple(rows))
 
 
+def unmeasured(check: Check, reason: str) -> VerificationResult:
+    """Every constraint of ``check`` failed for one reason, such as a table that cannot be read."""
+    rows = tuple((check.description, check.level, check.level, c.label, FAILURE, reason) for c in check.constraints)
+    return VerificationResult(check.level, rows)
+
+
 def verify(df: DataFrame, checks: Check | Iterable[Check]) -> VerificationResult:
     """Run the checks on ``df`` with one aggregation over the whole table."""
     checks = [checks] if isinstance(checks, Check) else list(checks)

@@ -7,7 +7,7 @@ drops (orphans, unknown industries, case variants) and summarise the result.
 
 Shape of the work at scale: ``num`` is the large, skewed table (one filing holds
 about a tenth of its rows); ``sub`` is large but has about one row per filing;
-``sic`` is a small lookup, broadcast only after its row count is checked.
+``sic`` is a small lookup, which Spark broadcasts while it is below its size threshold.
 Whenever a report only needs counts, ``num`` is aggregated per filing *before*
 it meets ``sub``, so the join sees one row per filing and key instead of one per
 fact, and a hot filing collapses in the map-side partial aggregation.
@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.operators.joins import join_splitting_hot_keys, lookup_side
 from veritab.plans.tables import read_tables
 
 # The concepts published in the curated table, matched exactly (case-sensitive).
@@ -34,52 +33,46 @@ def with_industry(sub: DataFrame, sic: DataFrame) -> DataFrame:
     A left join: a NULL or unknown code keeps the filing with NULL industry.
     ``sic_code`` is unique in the lookup, so no filing is multiplied.
     """
-    lookup = lookup_side(sic.select("sic_code", "industry_title"))
+    lookup = sic.select("sic_code", "industry_title")
     return sub.join(lookup, sub["sic"] == lookup["sic_code"], "left")
 
 
-def curate_facts(
-    sub: DataFrame, num: DataFrame, sic: DataFrame, tags=KEY_TAGS, split_hot_filings: bool = False
-) -> DataFrame:
+def curate_facts(sub: DataFrame, num: DataFrame, sic: DataFrame, tags=KEY_TAGS) -> DataFrame:
     """Facts with one of ``tags``, joined to their filing and industry.
 
     The tag filter reaches the ``num`` scan as a pushed-down ``In`` predicate.
     Filings without a wanted fact and facts without a filing are dropped (an
-    inner join on ``adsh``); repeated rows on either side all survive.
-
-    With ``split_hot_filings``, filings holding a large share of the facts are
-    found first and joined through a broadcast of their few filing rows (see
-    ``join_splitting_hot_keys``); this costs one extra aggregation over the
-    filing keys of the facts and keeps a dominant filing from becoming one task.
+    inner join on ``adsh``); repeated rows on either side all survive. An inner
+    join lets adaptive execution split a filing that holds much of the facts.
     """
     facts = num.where(F.col("tag").isin(*tags)).select(*FACT_COLUMNS)
     filings = with_industry(sub.select("adsh", "name", "sic"), sic)
-    if split_hot_filings:
-        return join_splitting_hot_keys(facts, filings, "adsh").select(*CURATED_COLUMNS)
     return filings.join(facts, "adsh", "inner").select(*CURATED_COLUMNS)
 
 
-# The curated-facts query in Spark SQL, over temporary views named sub, num and sic.
-CURATED_FACTS_SPARK_SQL = """
-SELECT sic.sic_code, sic.industry_title, sub.name, num.adsh, num.tag, num.version,
-       num.ddate, num.qtrs, num.uom, num.value
-FROM sub LEFT OUTER JOIN sic ON sic.sic_code = sub.sic
-LEFT OUTER JOIN num ON sub.adsh = num.adsh
-WHERE num.tag IN ('Assets', 'Liabilities', 'GrossProfit', 'EarningsPerShareBasic')
+# Per reviewing office, its filings and those that report a balance-sheet total.
+OFFICE_COVERAGE_SQL = """
+WITH filings AS (SELECT DISTINCT adsh, sic FROM sub),
+balances AS (SELECT DISTINCT adsh FROM num WHERE tag = 'Assets' AND value IS NOT NULL)
+SELECT coalesce(sic.office, 'unassigned') AS office,
+       count(*) AS n_filings,
+       count(balances.adsh) AS n_with_assets
+FROM filings
+LEFT JOIN sic ON filings.sic = sic.sic_code
+LEFT JOIN balances ON filings.adsh = balances.adsh
+GROUP BY coalesce(sic.office, 'unassigned')
 """
 
 
-def curated_facts_sql(spark: SparkSession, sub: DataFrame, num: DataFrame, sic: DataFrame) -> DataFrame:
-    """The same facts as ``curate_facts``, written as SQL over temporary views.
+def office_coverage(spark: SparkSession, sub: DataFrame, num: DataFrame, sic: DataFrame) -> DataFrame:
+    """Filings of each reviewing office, and how many of them report total assets.
 
-    The ``WHERE`` on ``num.tag`` rejects the NULLs of the outer join, so
-    Catalyst turns the second join into an inner join and pushes the tag
-    list into the ``num`` scan.
+    Offices use it to find filers whose balance sheet is missing. The tables are
+    registered as temporary views, so analysts can go on with their own SQL.
     """
-    sub.createOrReplaceTempView("sub")
-    num.createOrReplaceTempView("num")
-    sic.createOrReplaceTempView("sic")
-    return spark.sql(CURATED_FACTS_SPARK_SQL)
+    for name, df in (("sub", sub), ("num", num), ("sic", sic)):
+        df.createOrReplaceTempView(name)
+    return spark.sql(OFFICE_COVERAGE_SQL)
 
 
 def key_fact_rows(num: DataFrame, tags=KEY_TAGS) -> DataFrame:
@@ -93,21 +86,17 @@ def filings_with_industry(sub: DataFrame, sic: DataFrame) -> DataFrame:
     )
 
 
-def filing_facts_left(sub: DataFrame, num: DataFrame, split_hot_filings: bool = False) -> DataFrame:
+def filing_facts_left(sub: DataFrame, num: DataFrame) -> DataFrame:
     """Each filing with all its numbers; a filing without numbers appears once with NULL facts.
 
     Written as an inner join plus the filings that have no number (an anti
-    join against the distinct filing keys of ``num``), so both joins can be
-    split when one filing holds a large share of ``num``: by adaptive
-    execution, or up front with ``split_hot_filings``.
+    join against the distinct filing keys of ``num``): adaptive execution can
+    split an inner join on the side of the numbers, where one filing may hold
+    a large share, but not a left join.
     """
     fact_cols = [c for c in FACT_COLUMNS if c != "adsh"]
     filings = sub.select("adsh", "name")
-    facts = num.select(*FACT_COLUMNS)
-    if split_hot_filings:
-        matched = join_splitting_hot_keys(facts, filings, "adsh")
-    else:
-        matched = filings.join(facts, "adsh", "inner")
+    matched = filings.join(num.select(*FACT_COLUMNS), "adsh", "inner")
     reported = num.select("adsh").distinct()
     unmatched = filings.join(reported, "adsh", "left_anti").select(
         "adsh", "name", *[F.lit(None).cast(num.schema[c].dataType).alias(c) for c in fact_cols]
@@ -212,8 +201,7 @@ def unknown_industry_filings(sub: DataFrame, sic: DataFrame) -> DataFrame:
         .groupBy("sic")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("adsh").alias("n_filings"))
     )
-    known = lookup_side(sic.select(F.col("sic_code").alias("sic")))
-    return used.join(known, "sic", "left_anti")
+    return used.join(sic.select(F.col("sic_code").alias("sic")), "sic", "left_anti")
 
 
 # Table-level entry points: read the stored tables under ``tables_dir``.
@@ -224,9 +212,9 @@ def curated_facts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return curate_facts(sub, num, sic)
 
 
-def curated_facts_sql_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def office_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub, num, sic = read_tables(spark, tables_dir, "sub", "num", "sic")
-    return curated_facts_sql(spark, sub, num, sic)
+    return office_coverage(spark, sub, num, sic)
 
 
 def key_fact_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +228,7 @@ def filings_with_industry_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def filing_facts_left_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub, num = read_tables(spark, tables_dir, "sub", "num")
-    return filing_facts_left(sub, num, split_hot_filings=True)
+    return filing_facts_left(sub, num)
 
 
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

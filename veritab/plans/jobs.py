@@ -15,6 +15,8 @@ from collections.abc import Callable, Mapping
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +27,13 @@ from veritab.operators.verify import (
     evaluate,
     metric_state,
     split_rows,
+    unmeasured,
     verification_report,
 )
 from veritab.plans.facts import CURATED_COLUMNS, curate_facts
 from veritab.plans.profiles import column_profile, suggestions, union_all
 from veritab.plans.tables import DATASETS, SCHEMAS, SIC_SCHEMA
-from veritab.sources.catalog import append_partitions, replace_table, run_folder, run_stamp
+from veritab.sources.catalog import append_partitions, refuse_existing, replace_table, run_folder, run_stamp
 from veritab.sources.delimited import dataset_files, read_csv, read_tsv, write_csv, write_csv_single_file
 
 SIC_FILE = "sic_code_industry.txt"
@@ -71,8 +74,8 @@ def publish_curated_facts(
     sub = read_dataset(spark, raw_root, "submission")
     num = read_dataset(spark, raw_root, "numbers")
     sic = read_tsv(spark, f"{raw_root.rstrip('/')}/{SIC_FILE}", SIC_SCHEMA)
-    facts = curate_facts(sub, num, sic, split_hot_filings=True)
-    replace_table(facts, table_name, table_path)
+    refuse_existing(spark, csv_dir)
+    replace_table(curate_facts(sub, num, sic), table_name, table_path)
     published = spark.table(table_name)
     write_csv_single_file(published, csv_dir, header=True)
     return published.select(*CURATED_COLUMNS)
@@ -109,8 +112,9 @@ def verify_datasets(
 ) -> DataFrame:
     """Verify several datasets, each with its own suite, under one run id.
 
-    ``suites`` maps a dataset label to its raw-zone folder and suite. A
-    failing dataset does not stop the others. Each report goes to
+    ``suites`` maps a dataset label to its raw-zone folder and suite. A dataset
+    that cannot be read does not stop the others: its constraints are reported
+    as failed, with the error. Each report goes to
     ``<out_root>/<label>/<kind>/<run_id>``; with ``table_name`` the reports are
     also added to a catalog table partitioned by dataset and run id.
     Returns ``dataset, run_id`` and the report columns.
@@ -118,8 +122,11 @@ def verify_datasets(
     run_id = run_id or run_stamp()
     reports = []
     for label, (folder, suite) in suites.items():
-        df = read_dataset(spark, raw_root, folder)
-        report = verification_report(df, suite())
+        check = suite()
+        try:
+            report = verification_report(read_dataset(spark, raw_root, folder), check)
+        except (PySparkException, Py4JJavaError) as error:
+            report = unmeasured(check, str(error).splitlines()[0]).report(spark)
         write_csv(report, run_folder(out_root, label, kind, run_id), header=False)
         reports.append(report.select(F.lit(label).alias("dataset"), F.lit(run_id).alias("run_id"), "*"))
     combined = union_all(reports)

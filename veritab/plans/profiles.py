@@ -106,7 +106,8 @@ def distinct_approx(df: DataFrame) -> DataFrame:
 
 
 def distinct_exact(df: DataFrame) -> DataFrame:
-    return distinct_counts(value_counts(df))
+    listed = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return listed.join(distinct_counts(value_counts(df)), "column_name", "left").fillna(0)
 
 
 def quantiles(df: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def quantiles(df: DataFrame) -> DataFrame:
 
 
 def histogram_columns(df: DataFrame, kinds=("string", "integer"), max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> list[str]:
-    """Low-cardinality candidates (one small sketch per column, bounded by the schema width)."""
+    """Columns that can have few enough values for a histogram."""
     return histogram_candidates_of(df, kinds, max_distinct)
 
 
@@ -139,15 +140,10 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def suggestion_inputs(df: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """The summary and the histograms of text columns the range rules consider.
-
-    Both are persisted because several rules read them; the summary holds one
-    row per column and the histograms at most the value limit per column.
-    """
-    summary = column_summary(df, measures={CLASSES, STATS}).persist()
+def suggestion_inputs(df: DataFrame, rules: Rules = DEFAULT_RULES, measures=(CLASSES,)) -> tuple[DataFrame, DataFrame]:
+    """The summary and the histograms of text columns the range rules consider."""
     cols = histogram_candidates_of(df, ("string",), rules.max_distinct)
-    return summary, histograms(df, cols, rules.max_distinct).persist()
+    return column_summary(df, measures=measures), histograms(df, cols, rules.max_distinct)
 
 
 def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -155,9 +151,10 @@ def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     The result is at most six rows per column, each with at most the
     histogram limit of values, so it is collected once and returned as a
-    local DataFrame; the persisted summary and histograms are then released.
+    local DataFrame; the summary and histograms, which several rules read, are
+    persisted until then.
     """
-    summary, hist = suggestion_inputs(df, rules)
+    summary, hist = (frame.persist() for frame in suggestion_inputs(df, rules, (CLASSES, STATS)))
     result = all_suggestions(summary, hist, rules)
     rows = result.collect()
     for frame in (summary, hist):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from veritab.functions.dates import date_from_yyyymmdd, quarter_label
 from veritab.operators.checks import Check, CheckLevel
-from veritab.operators.joins import join_splitting_hot_keys
 from veritab.operators.metrics import quote_name
 from veritab.operators.profile import QUANTILE_ACCURACY
 from veritab.operators.verify import verify
@@ -64,13 +63,12 @@ def restated_facts(sub: DataFrame, num: DataFrame) -> DataFrame:
     """Facts of one registrant reported by two or more filings with two or more distinct amounts.
 
     Numbers are first reduced to distinct (filing, fact, amount) rows, then
-    joined to the registrant of each filing (hot filings salted), and counted
-    per (registrant, fact). NULL key parts group together; NULL amounts are
-    not amounts.
+    joined to the registrant of each filing, and counted per (registrant,
+    fact). NULL key parts group together; NULL amounts are not amounts.
     """
     filings = sub.select("adsh", "cik").distinct()
     reported = num.select("adsh", *RESTATEMENT_KEY, "value").distinct()
-    by_registrant = join_splitting_hot_keys(reported, filings, "adsh")
+    by_registrant = reported.join(filings, "adsh")
     counted = by_registrant.groupBy("cik", *RESTATEMENT_KEY).agg(
         F.count_distinct("adsh").alias("n_filings"),
         F.count_distinct("value").alias("n_values"),

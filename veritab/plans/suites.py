@@ -175,12 +175,19 @@ def four_dataset_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compliance_shares(df: DataFrame, check: Check) -> DataFrame:
-    """Rows, passing rows and share for every row-level constraint of ``check`` (one scan)."""
+    """Rows, passing rows and share for every row-level constraint of ``check`` (one scan).
+
+    A constraint on a column that the table lacks has NULL passing rows and share.
+    """
     schema = df.schema
     constraints = [c for c in check.constraints if c.row_level]
+    measured = [set(c.metric.columns) <= set(df.columns) for c in constraints]
     counts = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(c.row_passes(schema)).alias(f"p{i}") for i, c in enumerate(constraints)],
+        *[
+            (F.count_if(c.row_passes(schema)) if known else F.max(F.lit(None).cast("long"))).alias(f"p{i}")
+            for i, (c, known) in enumerate(zip(constraints, measured, strict=True))
+        ],
     )
     entries = F.inline(
         F.array(*[F.struct(F.lit(c.label).alias("constraint"), F.col(f"p{i}").alias("n_passing")) for i, c in enumerate(constraints)])
@@ -197,12 +204,8 @@ def compliance_shares_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured shares of the row-level constraints of the four declared suites."""
     frames = []
     for dataset, (table, suite) in FOUR_DATASET_SUITES.items():
-        df = read_table(spark, tables_dir, table)
-        check = suite()
-        present = Check(check.level, check.description, tuple(
-            c for c in check.constraints if all(col in df.columns for col in c.metric.columns)
-        ))
-        frames.append(compliance_shares(df, present).select(F.lit(dataset).alias("dataset"), "*"))
+        shares = compliance_shares(read_table(spark, tables_dir, table), suite())
+        frames.append(shares.select(F.lit(dataset).alias("dataset"), "*"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

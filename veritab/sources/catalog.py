@@ -21,34 +21,58 @@ def run_folder(root: str, dataset: str, kind: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{dataset}/{kind}/{run_id}"
 
 
-def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> str:
-    """Create or replace the external table ``name`` with the rows of ``df``; return its folder.
+def stored_paths(spark: SparkSession, pattern: str, only_blank: bool = False) -> list[str]:
+    """Files and folders that match ``pattern``, in name order, in any store that Spark can read.
 
-    Every call writes into a new folder under ``path`` and points the table
-    at it, so reading the table by name gives only the latest rows while
-    nothing already stored is deleted (dropping an external table keeps its
-    files). The write runs in parallel.
+    With ``only_blank``, just the files without content, which Spark's readers pass over.
     """
-    location = f"{path.rstrip('/')}/{run_stamp()}-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).option("path", location).mode("overwrite").saveAsTable(name)
-    return location
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or ()
+    return sorted(s.getPath().toString() for s in found if not only_blank or (s.isFile() and s.getLen() == 0))
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds something, before a job changes anything else."""
+    if stored_paths(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
+def table_location(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Type (``MANAGED`` or ``EXTERNAL``) and folder of a catalog table."""
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return details["Type"], details["Location"]
+
+
+def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> None:
+    """Create the external table ``name`` at ``path``, or point it there, with the rows of ``df``.
+
+    ``path`` must be new: the rows of an earlier version stay where they are, so
+    readers of the old folder are not disturbed and nothing stored is deleted.
+    The table changes only after all rows are written. A managed table of that
+    name is refused, since replacing it would delete its rows.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and table_location(spark, name)[0] == "MANAGED":
+        raise ValueError(f"{name} is a managed table and is not replaced")
+    df.write.format(fmt).mode("errorifexists").save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema)
 
 
 def append_partitions(df: DataFrame, name: str, path: str, partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
-    """Add ``df``'s rows to an external table partitioned by ``partition_by``.
+    """Add ``df``'s rows to the external table ``name`` at ``path``, partitioned by ``partition_by``.
 
-    The first call creates the table at ``path``; later calls append. Runs
-    carry unique run ids, so each run adds its own partitions and earlier
-    runs stay untouched.
+    The first call creates the table; later calls append, and fail if the table
+    lies elsewhere. Runs carry unique run ids, so each run adds its own
+    partitions and earlier runs stay untouched.
     """
     spark = df.sparkSession
-    if not table_exists(spark, name):
+    if not spark.catalog.tableExists(name):
         df.write.format(fmt).option("path", path).partitionBy(*partition_by).mode("errorifexists").saveAsTable(name)
         return
+    location = table_location(spark, name)[1]
+    if stored_paths(spark, location) != stored_paths(spark, path):
+        raise ValueError(f"{name} lies at {location}, not at {path}")
     columns = spark.table(name).columns
     df.select(*columns).write.insertInto(name, overwrite=False)
 

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from veritab.sources.catalog import stored_paths
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 _TEXT_OPTIONS = {
@@ -108,7 +110,8 @@ def file_headers(spark: SparkSession, pattern: str, expected: Sequence[str]) ->
     The header is the first line of each file: the line with the smallest
     row id in the split that starts at byte 0, found with a grouped
     aggregation, so headers of any number of files are checked in one job.
-    ``n_rows`` counts the data lines after the header.
+    ``n_rows`` counts the data lines after the header. A file without a line
+    has a wrong header and no rows.
     """
     lines = spark.read.text(pattern).select(
         "value",
@@ -119,24 +122,31 @@ def file_headers(spark: SparkSession, pattern: str, expected: Sequence[str]) ->
     )
     expected_line = "\t".join(expected)
     first_split = F.col("block_start") == 0
-    return lines.groupBy("file_path", "file_name").agg(
-        (F.min_by(F.when(first_split, F.col("value")), F.when(first_split, F.col("line_id"))) == F.lit(expected_line))
-        .alias("header_ok"),
+    header = F.min_by(F.when(first_split, F.col("value")), F.when(first_split, F.col("line_id")))
+    counted = lines.groupBy("file_path", "file_name").agg(
+        F.coalesce(header == expected_line, F.lit(False)).alias("header_ok"),
         (F.count(F.lit(1)) - 1).alias("n_rows"),
     )
+    blank = [(path, path.rsplit("/", 1)[-1], False, 0) for path in stored_paths(spark, pattern, only_blank=True)]
+    return counted.union(spark.createDataFrame(blank, counted.schema))
 
 
 def read_checked_files(
     spark: SparkSession, pattern: str, schema: StructType
-) -> tuple[DataFrame | None, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """Combine only the files whose header equals ``schema``'s column names.
 
-    Returns ``(rows, files)``: the rows of the good files read with the declared
-    schema (``None`` if no file is good), and the per-file report of
-    ``file_headers``. Files with another header are left out and reported, never
-    read by position.
+    Returns ``(rows, files)``: the rows of the good files parsed with the declared
+    schema, and the per-file report of ``file_headers``. Files with another
+    header are left out and reported, never read by position. The good files are
+    chosen by a join, so any number of deliveries can be checked. Fields may not
+    hold line breaks.
     """
-    files = file_headers(spark, pattern, schema.fieldNames())
-    good = [r["file_path"] for r in files.where("header_ok").select("file_path").collect()]
-    rows = read_tsv(spark, good, schema) if good else None
-    return rows, files.select("file_name", F.coalesce("header_ok", F.lit(False)).alias("header_ok"), "n_rows")
+    names = schema.fieldNames()
+    files = file_headers(spark, pattern, names)
+    lines = spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("file_path"))
+    data = lines.where((F.col("value") != "\t".join(names)) & (F.col("value") != ""))
+    options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in READ_OPTIONS.items()}
+    parsed = F.from_csv("value", schema.toDDL(), {**options, "sep": "\t", "mode": "FAILFAST"})
+    rows = data.join(files.where("header_ok"), "file_path", "left_semi").select(parsed.alias("row")).select("row.*")
+    return rows, files.select("file_name", "header_ok", "n_rows")
