@@ -31,11 +31,16 @@ def normalise(row):
     return tuple(out)
 
 
+def equal(x, y):
+    """Equal values; sums of doubles depend on the order of rows in their last digits."""
+    return math.isclose(x, y, rel_tol=1e-12) if isinstance(x, float) and isinstance(y, float) else x == y
+
+
 def same(spark_df, duck, sql):
     a = sorted((normalise(r) for r in spark_df.collect()), key=repr)
     b = sorted((normalise(r) for r in duck.execute(sql).fetchall()), key=repr)
     assert len(a) == len(b)
-    assert a == b
+    assert [(x, y) for x, y in zip(a, b, strict=True) if not all(map(equal, x, y))] == []
 
 
 @pytest.mark.parametrize(
