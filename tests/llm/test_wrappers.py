@@ -50,6 +50,33 @@ def test_articles_of_given_pages(spark, sf001):
         assert got[page.page_id] == " ".join(unescape(re.sub(r"<[^>]+>", " ", blocks)).split())
 
 
+def texts_of(spark, pages, host="http://one.example"):
+    """Main texts of made-up pages of one host."""
+    df = spark.createDataFrame([(i, f"{host}/{i}", page, None, 1) for i, page in enumerate(pages)], SCHEMA)
+    return [r.text for r in main_texts(df).orderBy("page_id").collect()]
+
+
+def test_layout_names_and_forms_around_the_article(spark):
+    pick = random.Random(2)
+    texts = [[" ".join(pick.choices(["sun", "rain", "wind", "snow"], k=20)) for _ in range(3)] for _ in range(8)]
+    bodies = ["".join(f"<p>{part}</p>" for part in parts) for parts in texts]
+    side = "<div class='sidebar'><p>About this site</p></div>"
+    replies = f"<div id='comments'><div class='comment'><p>{'I agree. ' * 90}</p></div></div>"
+    around = [
+        "<div class='content with-sidebar'>{}</div>" + side,
+        "<div class='has-sidebar'><article>{}</article>" + side + "</div>" + replies,
+        "<form action='/'><div class='page'><div class='text'>{}</div>" + side + "</div></form>",
+        "<div class='has-header'><div>{}</div></div><footer>f</footer>",
+    ]
+    want = [" ".join(parts) for parts in texts]
+    for number, template in enumerate(around):
+        assert texts_of(spark, [template.format(body) for body in bodies]) == want, template
+        # One such page among others of its host.
+        mixed = [f"<div class='content'>{body}</div>" for body in bodies[1:]]
+        if number == 0:
+            assert texts_of(spark, [template.format(bodies[0]), *mixed]) == want
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text &amp; more", "<p>a<b>b</b>c<br>d", "<!-- open", "a < b <", "<div " * 20_000, "<p class='x>y", "<script>x", "<b>" * 20_000 + "z", "<div>" * 3000 + "deep"]
     df = spark.createDataFrame([(i, None if i % 2 else f"http://o{i}.example", p, None, 1) for i, p in enumerate(pages)], SCHEMA)

@@ -26,6 +26,8 @@ from veritab.llm.url_rules import host_and_path
 FIRST_GROUPS = 64
 # The part with the article holds at least this share of the text outside menus and the like.
 MAIN_SHARE = 0.25
+# Replies may be longer than the article. Only an element with more than this share of a page's text holds both.
+REPLIES_SHARE = 0.95
 # Elements nested deeper belong to the one at this depth.
 DEEPEST = 100
 
@@ -43,12 +45,13 @@ _HOLDS = frozenset("ul ol dl table body article section div nav aside main td th
 _ENDS_P = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
-_ASIDE_TAGS = frozenset("nav footer aside form menu button dialog select head".split())
+_ASIDE_TAGS = frozenset("nav footer aside menu button dialog select head".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies search share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "social sponsor sponsored subscribe toolbar widget form".split()
 )
+_REPLY_NAMES = frozenset("comment comments disqus replies".split())
 _MAIN_NAMES = (frozenset(["article"]), frozenset(["main"]), frozenset("content post entry story".split()))
 
 
@@ -129,18 +132,21 @@ class Page:
 
 
 # A part of a wrapper is [label, may be missing, may recur, parts, slot]. A slot is
-# [text hash or None once pages differ, characters, characters in links].
+# [text hash or None once pages differ, characters, characters in links, pages on which the
+# element holds the article less those on which it does not].
 
 
 def page_wrapper(page: Page) -> list:
     """The wrapper of a single page, in which nothing is optional yet."""
-    nodes = [[label, 0, 0, [], [0, 0, 0]] for label in page.labels]
+    nodes = [[label, 0, 0, [], [0, 0, 0, 0]] for label in page.labels]
     for owner, linked, text in page.pieces:
         if owner >= 0 and (size := len(text.strip())):
             slot = nodes[owner][4]
             slot[0] = zlib.crc32(text.strip().encode("utf-8", "replace"), slot[0])
             slot[1] += size
             slot[2] += size * linked
+    for node, holds in zip(nodes, holding_article(page, [node[4][1] - node[4][2] for node in nodes]), strict=True):
+        node[4][3] = 1 if holds else -1
     for number in range(len(nodes) - 1, 0, -1):
         node = nodes[number]
         node[3] = _fold(node[3][::-1])
@@ -149,6 +155,53 @@ def page_wrapper(page: Page) -> list:
     return nodes[0]
 
 
+def holding_article(page: Page, own: list[int]) -> list[bool]:
+    """Which elements are around the article or most of it, whatever their names say.
+
+    ``own`` has the unlinked characters of each element. A layout class such as
+    ``with-sidebar``, or a form around the whole page, does not set an element aside.
+    """
+    count, names = len(own), [set(label.split()) for label in page.labels]
+
+    def sizes(left_out: list[bool]) -> list[int]:
+        out = left_out.copy()
+        for i in range(1, count):
+            out[i] |= out[page.parents[i]]
+        total = [0 if gone else size for gone, size in zip(out, own, strict=True)]
+        for i in range(count - 1, 0, -1):
+            total[page.parents[i]] += total[i]
+        return total
+
+    apart = [_tag(label) in _ASIDE_TAGS for label in page.labels]
+    size = sizes(apart)
+    replies = [bool(n & _REPLY_NAMES) and one <= REPLIES_SHARE * size[0] for n, one in zip(names, size, strict=True)]
+    if any(replies):
+        size = sizes([a or b for a, b in zip(apart, replies, strict=True)])
+    aside = [_named_aside(n) for n in names]
+    under = aside.copy()
+    for i in range(1, count):
+        under[i] |= under[page.parents[i]]
+    core = 0
+    for kind, known in enumerate(_MAIN_NAMES):
+        # Content and the like also name parts of a sidebar, so there they do not count.
+        tops, within = [], [False] * count
+        for i in range(1, count):
+            within[i] = within[page.parents[i]]
+            if not within[i] and names[i] & known and size[i] and not (under[i] if kind == 2 else aside[i]):
+                within[i] = True
+                tops.append(i)
+        if len(tops) == 1 and size[tops[0]] >= MAIN_SHARE * size[0]:
+            core = tops[0]
+            break
+    inside, holds = [False] * count, [False] * count
+    for i in range(count):
+        inside[i] = i == core or (i > 0 and inside[page.parents[i]])
+        holds[i] = inside[i] and 2 * size[i] > size[core]
+    while core >= 0:
+        holds[core], core = True, page.parents[core]
+    return holds
+
+
 def _fold(parts: list) -> list:
     """Turn runs of up to three parts that follow each other again into one repeated run."""
     width = 1
@@ -170,7 +223,8 @@ def _fold(parts: list) -> list:
 def _merge(one: list, two: list, same_page: bool = False) -> list:
     a, b = one[4], two[4]
     text = zlib.crc32(str(b[0]).encode(), a[0] or 0) if same_page and None not in (a[0], b[0]) else a[0] if a[0] == b[0] else None
-    return [one[0], one[1] | two[1], one[2] | two[2], _align(one[3], two[3]), [text, a[1] + b[1], a[2] + b[2]]]
+    holds = max(a[3], b[3]) if same_page else a[3] + b[3]
+    return [one[0], one[1] | two[1], one[2] | two[2], _align(one[3], two[3]), [text, a[1] + b[1], a[2] + b[2], holds]]
 
 
 def _align(one: list, two: list) -> list:
@@ -197,8 +251,8 @@ def _align(one: list, two: list) -> list:
 def reading_plan(wrapper: list) -> list:
     """Which slots hold the article: [label, read, parts] for each part of the wrapper.
 
-    Menus, adverts, comments and the like are known by their element or names. Of what
-    is left, the first kind of main element with enough text is read. Without one, all
+    Menus, adverts, comments and the like are known by their element or names, unless
+    the article lies within them on most of their pages. Of what is left, the first kind of main element with enough text is read. Without one, all
     of it is read but slots on whose text all pages agree, if pages differ elsewhere.
     """
     sizes, varies = [0] * (len(_MAIN_NAMES) + 1), False
@@ -206,7 +260,7 @@ def reading_plan(wrapper: list) -> list:
     def measure(part: list, inside: frozenset) -> None:
         nonlocal varies
         names = set(part[0].split())
-        if _beside(names, bool(inside)):
+        if _beside(part, bool(inside)):
             return
         inside |= {kind for kind, known in enumerate(_MAIN_NAMES) if names & known}
         size = part[4][1] - part[4][2]
@@ -221,7 +275,7 @@ def reading_plan(wrapper: list) -> list:
 
     def plan(part: list, inside: bool, beside: bool) -> list:
         names = set(part[0].split())
-        beside |= _beside(names, inside)
+        beside |= _beside(part, inside)
         inside |= main is not None and bool(names & _MAIN_NAMES[main])
         fixed = main is None and varies and part[4][0] is not None
         return [part[0], int(not beside and (inside or main is None) and not fixed), [plan(child, inside, beside) for child in part[3]]]
@@ -229,9 +283,18 @@ def reading_plan(wrapper: list) -> list:
     return plan(wrapper, False, False)
 
 
-def _beside(names: set[str], inside: bool) -> bool:
+def _tag(label: str) -> str:
+    return label.partition(" ")[0]
+
+
+def _named_aside(names: set[str]) -> bool:
+    return bool(names & _ASIDE_NAMES or names & _ASIDE_TAGS)
+
+
+def _beside(part: list, inside: bool) -> bool:
     """Whether an element stands beside the article. A header within it holds its title."""
-    return bool(names & _ASIDE_TAGS or names & _ASIDE_NAMES or ("header" in names and not inside))
+    names = set(part[0].split())
+    return _tag(part[0]) in _ASIDE_TAGS or (part[4][3] <= 0 and (_named_aside(names) or ("header" in names and not inside)))
 
 
 def read_page(page: Page, plan: list) -> str:
