@@ -77,6 +77,15 @@ def test_layout_names_and_forms_around_the_article(spark):
             assert texts_of(spark, [template.format(bodies[0]), *mixed]) == want
 
 
+def test_element_of_a_single_page_is_read(spark):
+    bodies = [f"<p>{word} first</p>" for word in ("one", "two", "three", "four")]
+    bodies[2] += "<blockquote>said once</blockquote><table><tr><td>7<td>8</table><h3>Only here</h3>"
+    pages = [f"<body><div>{body}</div><h6>All rights reserved</h6></body>" for body in bodies]
+    want = ["one first", "two first", "three first said once 7 8 Only here", "four first"]
+    assert texts_of(spark, pages) == want
+    assert texts_of(spark, [*pages, pages[2]]) == [*want, want[2]]  # the same page delivered twice
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text &amp; more", "<p>a<b>b</b>c<br>d", "<!-- open", "a < b <", "<div " * 20_000, "<p class='x>y", "<script>x", "<b>" * 20_000 + "z", "<div>" * 3000 + "deep"]
     df = spark.createDataFrame([(i, None if i % 2 else f"http://o{i}.example", p, None, 1) for i, p in enumerate(pages)], SCHEMA)

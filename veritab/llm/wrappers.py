@@ -60,6 +60,7 @@ class Page:
 
     def __init__(self, source: str):
         self.labels, self.parents = ["body"], [-1]
+        self.key = zlib.crc32(source.encode("utf-8", "replace"))
         self.pieces: list[tuple[int, bool, str]] = []
         open_, inline, at = [("body", 0)], 0, 0
         while at < len(source):
@@ -133,12 +134,13 @@ class Page:
 
 # A part of a wrapper is [label, may be missing, may recur, parts, slot]. A slot is
 # [text hash or None once pages differ, characters, characters in links, pages on which the
-# element holds the article less those on which it does not].
+# element holds the article less those on which it does not, hash of the only page that has
+# the element or None once several have it].
 
 
 def page_wrapper(page: Page) -> list:
     """The wrapper of a single page, in which nothing is optional yet."""
-    nodes = [[label, 0, 0, [], [0, 0, 0, 0]] for label in page.labels]
+    nodes = [[label, 0, 0, [], [0, 0, 0, 0, page.key]] for label in page.labels]
     for owner, linked, text in page.pieces:
         if owner >= 0 and (size := len(text.strip())):
             slot = nodes[owner][4]
@@ -222,15 +224,18 @@ def _fold(parts: list) -> list:
 
 def _merge(one: list, two: list, same_page: bool = False) -> list:
     a, b = one[4], two[4]
-    text = zlib.crc32(str(b[0]).encode(), a[0] or 0) if same_page and None not in (a[0], b[0]) else a[0] if a[0] == b[0] else None
+    page = a[4] if a[4] == b[4] else None
+    # Texts of different pages are compared, also where a run is folded after pages were aligned.
+    both = same_page and a[4] == b[4] and None not in (a[0], b[0])
+    text = zlib.crc32(str(b[0]).encode(), a[0]) if both else a[0] if a[0] == b[0] else None
     holds = max(a[3], b[3]) if same_page else a[3] + b[3]
-    return [one[0], one[1] | two[1], one[2] | two[2], _align(one[3], two[3]), [text, a[1] + b[1], a[2] + b[2], holds]]
+    return [one[0], one[1] | two[1], one[2] | two[2], _align(one[3], two[3], same_page), [text, a[1] + b[1], a[2] + b[2], holds, page]]
 
 
-def _align(one: list, two: list) -> list:
+def _align(one: list, two: list, same_page: bool = False) -> list:
     """Align two part lists by their longest common subsequence of labels; the rest becomes optional."""
     if [part[0] for part in one] == [part[0] for part in two]:
-        return [_merge(a, b) for a, b in zip(one, two, strict=True)]
+        return [_merge(a, b, same_page) for a, b in zip(one, two, strict=True)]
     best = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
     for i in range(len(one) - 1, -1, -1):
         for j in range(len(two) - 1, -1, -1):
@@ -238,7 +243,7 @@ def _align(one: list, two: list) -> list:
     out, i, j = [], 0, 0
     while i < len(one) or j < len(two):
         if i < len(one) and j < len(two) and one[i][0] == two[j][0]:
-            out.append(_merge(one[i], two[j]))
+            out.append(_merge(one[i], two[j], same_page))
             i, j = i + 1, j + 1
             continue
         from_one = j == len(two) or (i < len(one) and best[i + 1][j] >= best[i][j + 1])
@@ -252,8 +257,9 @@ def reading_plan(wrapper: list) -> list:
     """Which slots hold the article: [label, read, parts] for each part of the wrapper.
 
     Menus, adverts, comments and the like are known by their element or names, unless
-    the article lies within them on most of their pages. Of what is left, the first kind of main element with enough text is read. Without one, all
-    of it is read but slots on whose text all pages agree, if pages differ elsewhere.
+    the article lies within them on most of their pages. Of what is left, the first kind
+    of main element with enough text is read. Without one, all of it is read but slots on
+    whose text several pages agree, if pages differ elsewhere.
     """
     sizes, varies = [0] * (len(_MAIN_NAMES) + 1), False
 
@@ -277,7 +283,7 @@ def reading_plan(wrapper: list) -> list:
         names = set(part[0].split())
         beside |= _beside(part, inside)
         inside |= main is not None and bool(names & _MAIN_NAMES[main])
-        fixed = main is None and varies and part[4][0] is not None
+        fixed = main is None and varies and part[4][0] is not None and part[4][4] is None
         return [part[0], int(not beside and (inside or main is None) and not fixed), [plan(child, inside, beside) for child in part[3]]]
 
     return plan(wrapper, False, False)
