@@ -5,7 +5,7 @@ import random
 import re
 from html import escape, unescape
 
-from veritab.llm.wrappers import main_texts
+from veritab.llm.wrappers import Page, main_texts, page_wrapper, read_page, reading_plan
 
 SCHEMA = "page_id long, url string, html string, text string, host int"
 
@@ -86,6 +86,19 @@ def test_element_of_a_single_page_is_read(spark):
     assert texts_of(spark, [*pages, pages[2]]) == [*want, want[2]]  # the same page delivered twice
 
 
+def test_pages_are_aligned_with_the_wrapper(spark):
+    lists = "<ul><li>milk<li>bread</ul>"
+    pages = ["<h2>Title a</h2><div>.<p>text a</p></div>", f"<div>.<p>text b</p>{lists}</div>", f"<div>.<p>text c</p></div><h2>Title c</h2><div>.<p>more c</p>{lists}</div>"]
+    got = texts_of(spark, [f"<article>{page}</article>" for page in pages])
+    assert got == ["Title a . text a", ". text b milk bread", ". text c Title c . more c milk bread"]
+
+
+def test_elements_unknown_to_the_wrapper():
+    plan = reading_plan(page_wrapper(Page("<article><p>known</p></article><div>other</div>")))
+    page = Page("<article><p>a</p><table><tr><td>b</table><div class='share'>c</div></article><div>d<p>e</p></div>")
+    assert read_page(page, plan) == "a b"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text &amp; more", "<p>a<b>b</b>c<br>d", "<!-- open", "a < b <", "<div " * 20_000, "<p class='x>y", "<script>x", "<b>" * 20_000 + "z", "<div>" * 3000 + "deep"]
     df = spark.createDataFrame([(i, None if i % 2 else f"http://o{i}.example", p, None, 1) for i, p in enumerate(pages)], SCHEMA)

@@ -132,15 +132,16 @@ class Page:
                 self.labels[number] += f" >{first.get(number, '')}"
 
 
-# A part of a wrapper is [label, may be missing, may recur, parts, slot]. A slot is
+# A part of a wrapper is [label, may be missing, may recur, parts, slot, elements]. The
+# elements are known only while a page is read. A slot is
 # [text hash or None once pages differ, characters, characters in links, pages on which the
 # element holds the article less those on which it does not, hash of the only page that has
 # the element or None once several have it].
 
 
-def page_wrapper(page: Page) -> list:
-    """The wrapper of a single page, in which nothing is optional yet."""
-    nodes = [[label, 0, 0, [], [0, 0, 0, 0, page.key]] for label in page.labels]
+def page_wrapper(page: Page, elements: bool = False) -> list:
+    """The wrapper of a single page. With ``elements``, each part lists the numbers of its elements."""
+    nodes = [[label, 0, 0, [], [0, 0, 0, 0, page.key], [number] * elements] for number, label in enumerate(page.labels)]
     for owner, linked, text in page.pieces:
         if owner >= 0 and (size := len(text.strip())):
             slot = nodes[owner][4]
@@ -229,32 +230,47 @@ def _merge(one: list, two: list, same_page: bool = False) -> list:
     both = same_page and a[4] == b[4] and None not in (a[0], b[0])
     text = zlib.crc32(str(b[0]).encode(), a[0]) if both else a[0] if a[0] == b[0] else None
     holds = max(a[3], b[3]) if same_page else a[3] + b[3]
-    return [one[0], one[1] | two[1], one[2] | two[2], _align(one[3], two[3], same_page), [text, a[1] + b[1], a[2] + b[2], holds, page]]
+    one[5].extend(two[5])
+    slot = [text, a[1] + b[1], a[2] + b[2], holds, page]
+    return [one[0], one[1] | two[1], one[2] | two[2], _align(one[3], two[3], same_page), slot, one[5]]
 
 
-def _align(one: list, two: list, same_page: bool = False) -> list:
-    """Align two part lists by their longest common subsequence of labels; the rest becomes optional."""
+def _pairs(one: list, two: list) -> Iterator[tuple[list | None, list | None]]:
+    """Pair two part lists by their longest common subsequence of labels; the rest comes alone."""
     if [part[0] for part in one] == [part[0] for part in two]:
-        return [_merge(a, b, same_page) for a, b in zip(one, two, strict=True)]
+        yield from zip(one, two, strict=True)
+        return
     best = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
     for i in range(len(one) - 1, -1, -1):
         for j in range(len(two) - 1, -1, -1):
             best[i][j] = best[i + 1][j + 1] + 1 if one[i][0] == two[j][0] else max(best[i + 1][j], best[i][j + 1])
-    out, i, j = [], 0, 0
+    i, j = 0, 0
     while i < len(one) or j < len(two):
         if i < len(one) and j < len(two) and one[i][0] == two[j][0]:
-            out.append(_merge(one[i], two[j], same_page))
+            yield one[i], two[j]
             i, j = i + 1, j + 1
-            continue
-        from_one = j == len(two) or (i < len(one) and best[i + 1][j] >= best[i][j + 1])
-        part = one[i] if from_one else two[j]
-        out.append([part[0], 1, *part[2:]])
-        i, j = i + from_one, j + (not from_one)
-    return _fold(out)
+        elif j == len(two) or (i < len(one) and best[i + 1][j] >= best[i][j + 1]):
+            yield one[i], None
+            i += 1
+        else:
+            yield None, two[j]
+            j += 1
+
+
+def _align(one: list, two: list, same_page: bool = False) -> list:
+    """Merge what two part lists have in common; the rest becomes optional."""
+    out, alone = [], False
+    for a, b in _pairs(one, two):
+        if a and b:
+            out.append(_merge(a, b, same_page))
+        else:
+            part, alone = a or b, True
+            out.append([part[0], 1, *part[2:]])
+    return _fold(out) if alone else out
 
 
 def reading_plan(wrapper: list) -> list:
-    """Which slots hold the article: [label, read, parts] for each part of the wrapper.
+    """Which slots hold the article: [label, read, recurs, parts, whether unknown elements within are read] per part.
 
     Menus, adverts, comments and the like are known by their element or names, unless
     the article lies within them on most of their pages. Of what is left, the first kind
@@ -284,7 +300,8 @@ def reading_plan(wrapper: list) -> list:
         beside |= _beside(part, inside)
         inside |= main is not None and bool(names & _MAIN_NAMES[main])
         fixed = main is None and varies and part[4][0] is not None and part[4][4] is None
-        return [part[0], int(not beside and (inside or main is None) and not fixed), [plan(child, inside, beside) for child in part[3]]]
+        within = not beside and (inside or main is None)
+        return [part[0], within and not fixed, part[2], [plan(child, inside, beside) for child in part[3]], within]
 
     return plan(wrapper, False, False)
 
@@ -304,19 +321,23 @@ def _beside(part: list, inside: bool) -> bool:
 
 
 def read_page(page: Page, plan: list) -> str:
-    """Text of the slots to be read, in page order, with one space for any white space."""
-    parts, places, read = [plan], {0: 0}, [plan[1]]
-    for label, parent in zip(page.labels[1:], page.parents[1:], strict=True):
-        options = parts[parent][2]
-        # Parts come in the order of the wrapper; a repeated run starts again from its front.
-        start = places.get(parent, 0)
-        order = [*range(start, len(options)), *range(start)]
-        at = next((i for i in order if options[i][0] == label), None)
-        places[parent] = start if at is None else at
-        part = [label, 0, []] if at is None else options[at]
-        parts.append(part)
-        places[len(parts) - 1] = 0
-        read.append(part[1])
+    """Text of the slots to be read, in page order, with one space for any white space.
+
+    The page is aligned with the wrapper as when that was inferred. An element without a
+    part of its own goes by a recurring part of its label, or else by the element around it.
+    """
+    read = [False] * len(page.labels)
+
+    def follow(part: list, known: list) -> None:
+        for number in part[5]:
+            read[number] = known[1]
+        for child, own in _pairs(part[3], known[3]):
+            if child:
+                own = own or next((other for other in known[3] if other[2] and other[0] == child[0]), None)
+                within = known[4] and not _beside(child, True)
+                follow(child, own or [child[0], within, 0, [], within])
+
+    follow(page_wrapper(page, elements=True), plan)
     return " ".join("".join(text for owner, _, text in page.pieces if owner < 0 or read[owner]).split())
 
 
