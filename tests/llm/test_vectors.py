@@ -69,6 +69,26 @@ def test_nearest_rows(spark, rows):
     assert answers[7] == [1560, 1561, 1562, 1563, 1564]
 
 
+def test_neighbour_of_two_lists_comes_once(spark, rows, monkeypatch):
+    from veritab.llm import vector_search
+
+    exact = vector_search._best
+
+    def rounded_by_part(most):
+        search = exact(most)
+
+        def run(part):
+            for batch in search(part):
+                score = batch["score"].to_numpy() * (1 - part["part"][0].as_py() % 8 * 2.0**-52)
+                yield type(batch).from_arrays([batch["query"], batch["found"], type(batch["score"]).from_pandas(score)], batch.schema.names)
+
+        return run
+
+    monkeypatch.setattr(vector_search, "_best", rounded_by_part)
+    got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), "vec_id % 50 = 0").collect()
+    assert len({(r.query_id, r.vec_id) for r in got}) == len(got) == 5 * len({r.query_id for r in got})
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(empty).count() == 0

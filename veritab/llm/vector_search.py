@@ -161,7 +161,9 @@ def nearest_vectors(
     both = index.select("part", "id", "embedding", F.lit(False).alias("asks")).union(
         looked.select("part", "id", "embedding", F.lit(True))
     )
-    found = over_groups(both, "part", _best(nearest + 1), "query long, found long, score double").distinct()
+    found = over_groups(both, "part", _best(nearest + 1), "query long, found long, score double")
+    # A vector of two lists is found twice, and its scores may differ in the last bit.
+    found = found.groupBy("query", "found").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "member")
     first = Window.partitionBy("vector_key").orderBy("vec_id")
     members = (
