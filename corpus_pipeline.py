@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritab.llm import personal_data, piece_transducer, quality, shingle_join, source_mix
-from veritab.llm.common import shared_folder, table
+from veritab.llm.common import shared_folder, stored, table
+
+
+def with_row(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Number the rows in the column ``_row``, since ids may be null or repeated. They are written, so the numbers stay."""
+    path = f"{shared_folder(spark)}/rows-{uuid.uuid4()}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,9 +29,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-equal texts."""
-    surplus = shingle_join.similar_texts(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each class of near-equal texts, and one row of it. Null ids come last."""
+    rows = with_row(spark, docs)
+    similar = shingle_join.similar_texts(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+    linked = stored(similar.select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = linked.groupBy("class_id").agg(first.alias("_row"))
+    surplus = linked.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(surplus, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +47,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes to its weighted number of words."""
-    copies = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    rows = with_row(spark, docs)
+    copies = source_mix.mix_sources(rows, row="_row").where("copies > 0").select("_row", "copies")
+    repeated = rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return repeated.select(docs.columns)
 
 

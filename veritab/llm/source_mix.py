@@ -108,7 +108,12 @@ def whole_copies(sizes: DataFrame, passes: int = 6) -> DataFrame:
 
 
 def mix_sources(
-    df: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, source: str = "source"
+    df: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = SHARE,
+    most: float = MOST,
+    source: str = "source",
+    row: str | None = None,
 ) -> DataFrame:
     """Whole copies of documents that bring each source to its weighted number of words.
 
@@ -116,12 +121,14 @@ def mix_sources(
     ``source_size``, ``target`` (words wanted of its source), ``copies`` and ``taken``
     (``copies * size``). Within a source every word has the same chance. Which documents
     get a further copy depends on the hash of their id, so reruns agree; rows that share
-    an id and a size are interchangeable. A null source is a source of its own. Empty
+    an id and a size are interchangeable, unless ``row`` names a column that tells rows
+    apart; it is then returned too. A null source is a source of its own. Empty
     texts have the copies of their source's rate and take no words.
     """
+    keys = ["doc_id", row] if row else ["doc_id"]
     size = F.coalesce(F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).cast("long"), F.lit(0))
     sized = stored(
-        df.select("doc_id", _key(source).alias("cell"), F.when(F.col("text").isNull(), 0).otherwise(size).alias("size"))
+        df.select(*keys, _key(source).alias("cell"), F.when(F.col("text").isNull(), 0).otherwise(size).alias("size"))
     )
     parts = max(1, sized.count() // RANKED_ROWS)
     placed = sized.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), parts))
@@ -139,14 +146,14 @@ def mix_sources(
     )
     chances = dealt.select("cell", "size", "part", "copies", own.alias("extra")).join(totals, "cell")
     slot = F.xxhash64("cell", "size", "part")
-    rank = F.row_number().over(Window.partitionBy("slot").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("slot").orderBy(F.xxhash64("doc_id"), *keys))
     copies = F.col("copies") + (F.col("rank") <= F.col("extra")).cast("long")
     ranked = placed.withColumn("slot", slot).withColumn("rank", rank)
     plan = chances.withColumn("slot", slot).drop("cell", "size", "part")
     return (
         ranked.join(plan, "slot")
         .withColumn("copies", copies)
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(*keys, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
