@@ -67,6 +67,12 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert found(spark, rows) == expected(rows)
 
 
+def test_repeats_do_not_count(spark):
+    line = " ".join(f"w{i}" for i in range(36)) + " "
+    rows = [(1, line * 10), (2, line * 60)]
+    assert found(spark, rows) == expected(rows) == {1: (1, 1, True), 2: (1, 1, False)}
+
+
 def test_odd_rows(spark):
     rows = [("s", None, "a b c d e f", None), ("s", 1, "a b c d e f", None), ("s", 1, "a b c d e f", None), ("s", 1, "z", None)]
     got = similar_texts(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -67,11 +67,13 @@ def shingles(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mixed ^ (mixed >> np.uint64(32)), ends
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: a 128-bit key of its word sequence, its MinHash values cut to a byte each, and its band keys."""
+def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Per text: a 128-bit key of its word sequence, how many different runs it has, its MinHash values cut to a byte each, and its band keys."""
     for batch in text_slices(batches):
-        runs, offsets = shingles(batch["text"])
+        runs, offsets = shingles(batch["text"], width)
         counts = np.diff(offsets)
+        of_text = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+        new = ~pd.Series(runs + of_text * np.uint64(0x9E3779B97F4A7C15)).duplicated().to_numpy()
         full = np.flatnonzero(counts)
         starts = offsets[:-1][full]
         place = (np.arange(len(runs)) - np.repeat(offsets[:-1], counts)).astype(np.uint64)
@@ -94,7 +96,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = pa.array(place_of, mask=place_of < 0)  # a text without words has nulls
         found = [
             *(pa.array(key[: len(full)].view(np.int64)) for key in keys),
-            pa.array(counts[full]),
+            pa.array(np.bincount(of_text[new].astype(np.int64), minlength=len(counts))[full]),
             signature,
             pa.ListArray.from_arrays(ends, pa.array(bands.view(np.int64).ravel())),
         ]
@@ -129,7 +131,7 @@ def _candidates(threshold: float):
         def alive(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             """Places of the pairs that no comparison rules out."""
             small, large = np.minimum(runs[left], runs[right]), np.maximum(runs[left], runs[right])
-            on = np.flatnonzero(small >= large * threshold * 0.5)  # repeated runs count once in a set, so leave room
+            on = np.flatnonzero(small >= large * threshold - 1e-3)  # sets of more unequal sizes cannot be similar enough
             agreed = np.zeros(len(left), np.int64)
             for h, least_now in least.items():
                 agreed[on] += (signature[left[on], h - STEP : h] == signature[right[on], h - STEP : h]).sum(1)
@@ -217,7 +219,7 @@ def similar_texts(df: DataFrame, threshold: float = 0.8, width: int = 5) -> Data
     """
     rows = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     schema = "doc_id long, text_hash long, node long, high long, runs long, signature binary, bands array<long>"
-    signed = stored(rows.mapInArrow(_signatures, schema))
+    signed = stored(rows.mapInArrow(lambda batches: _signatures(batches, width), schema))
     classes = stored(
         signed.where("node is not null and doc_id is not null")
         .groupBy("node", "high")
