@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from veritab.llm import pseudo_likelihood
 from veritab.llm.pseudo_likelihood import first_weights, learn_language, window_scores, windows, with_likelihood
 
 
@@ -31,6 +32,17 @@ def test_sums_equal_single_windows(spark):
     assert got[2].per_token is None
 
 
+def test_training_passes_over_all_windows(monkeypatch):
+    counts = np.array([10_000_000, *[1] * 2999])
+    which, share = pseudo_likelihood.shares(counts)
+    assert np.bincount(which, share) == pytest.approx(counts)
+    assert len(which) <= 2 * len(counts)
+    seen, split = set(), pseudo_likelihood._split
+    monkeypatch.setattr(pseudo_likelihood, "_split", lambda keys: seen.update(keys.tolist()) or split(keys))
+    pseudo_likelihood.train(first_weights(), np.arange(3000), counts, 1, 0.01)
+    assert seen == set(range(3000))
+
+
 def test_held_out_texts_are_likelier_than_mixed_up_ones(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
     weights = learn_language(documents.where("doc_id % 5 <> 0"))

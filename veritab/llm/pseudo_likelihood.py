@@ -26,7 +26,7 @@ WIDTH = 2 * SIDE
 # A code point below 128 is a token; the others share the tokens from 128 to 255.
 TOKENS = 256
 VECTOR, HIDDEN = 12, 48
-# Rounds of training, steps and windows per step in each place, and windows that a place holds about.
+# Rounds of training, least steps of a round and windows per step in each place, and different windows that a place holds about.
 ROUNDS, STEPS, BATCH, PLACE_WINDOWS = 3, 250, 1024, 500_000
 # Windows that a task counts before it passes them on.
 COUNTED = 2_000_000
@@ -85,17 +85,30 @@ def _predict(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return inputs, hidden, out
 
 
+def shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every window at least once, with the share of its count that each time stands for.
+
+    A frequent window comes several times, so no share exceeds the mean count, and there
+    are at most twice as many shares as windows.
+    """
+    times = np.ceil(counts / counts.mean()).astype(np.int64)
+    return np.repeat(np.arange(len(counts)), times), np.repeat(counts / times, times)
+
+
 def train(weights: Weights, keys: np.ndarray, counts: np.ndarray, seed: int, rate: float) -> Weights:
-    """Adam steps on windows drawn in proportion to their counts."""
+    """Adam steps in whole passes over all windows, weighted by their counts. Few windows are passed several times."""
     weights, random = [w.copy() for w in weights], np.random.default_rng(seed)
-    upto = np.cumsum(counts)
+    which, share = shares(counts)
+    share = share / share.mean()
+    passes = math.ceil(STEPS * BATCH / len(which))
+    order = random.permuted(np.tile(np.arange(len(which)), (passes, 1)), axis=1).ravel()
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, STEPS + 1):
-        around, target = _split(keys[np.searchsorted(upto, random.integers(0, upto[-1], BATCH), "right")])
+    for step, own in enumerate(np.array_split(order, math.ceil(len(order) / BATCH)), 1):
+        around, target = _split(keys[which[own]])
         inputs, hidden, out = _predict(weights, around)
         miss = np.exp(out)
-        miss[np.arange(BATCH), target] -= 1
-        miss /= BATCH
+        miss[np.arange(len(own)), target] -= 1
+        miss *= share[own, None] / len(own)
         back = (miss @ weights[3].T) * (1 - hidden**2)
         by_token = np.zeros_like(weights[0])
         np.add.at(by_token, around.ravel(), (back @ weights[1].T).reshape(-1, VECTOR))
