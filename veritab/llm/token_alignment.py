@@ -115,8 +115,11 @@ class Tools:
 
     def lossless(self, text: str, ids: tuple[np.ndarray, np.ndarray]) -> bool:
         """Whether the bytes of both token sequences are those of the text."""
-        data = text.encode()
-        return all(b"".join(known.take(pa.array(own)).to_pylist()) == data for known, own in zip(self.bytes, ids, strict=True))
+        data = pa.py_buffer(text.encode())
+        for known, sizes, own in zip(self.bytes, self.sizes, ids, strict=True):
+            if sizes[own].sum() != data.size or data.size and not known.take(pa.array(own)).buffers()[2].slice(0, data.size).equals(data):
+                return False
+        return True
 
 
 @lru_cache(maxsize=2)
