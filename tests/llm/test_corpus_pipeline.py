@@ -44,6 +44,16 @@ def test_null_and_repeated_ids(spark, sf0001, workdir):
     assert corpus_pipeline.run(spark, workdir).count() > 0
 
 
+def test_further_columns_come_through(spark, sf0001):
+    docs = table(spark, sf0001, "documents")
+    names = ["copies", "score", "_row", "possible", "copy"]
+    wide = docs.select(*docs.columns, *(F.col("doc_id").alias(name) for name in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        wide = stage(spark, wide, sf0001).cache()
+        assert wide.columns == docs.columns + names and wide.count() > 0
+        assert wide.where(" or ".join(f"{name} <> doc_id" for name in names)).count() == 0
+
+
 def test_run_on_odd_documents(spark, sf0001, workdir):
     docs = table(spark, sf0001, "documents")
     labels = table(spark, sf0001, "labels")

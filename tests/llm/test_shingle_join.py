@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from veritab.llm import shingle_join
+from veritab.llm.common import with_possible
 from veritab.llm.shingle_join import similar_texts
 
 SCHEMA = "source string, doc_id long, text string, node string"
@@ -81,3 +84,12 @@ def test_odd_rows(spark):
     ]
     assert [tuple(r) for r in got if r.doc_id is None] == [(None, 0, None, True)]
     assert similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_possible_matches_lose_none(spark):
+    keys = spark.range(0, 40_000, 7).withColumn("b", F.col("id") % 5)
+    rows = with_possible(spark.range(40_000).withColumn("b", F.col("id") % 5), keys, "id", "b")
+    assert rows.columns == ["id", "b", "possible"] and rows.count() == 40_000
+    assert rows.where("not possible and id % 7 = 0").count() == 0
+    assert rows.where("possible").count() < 6000
+    assert with_possible(keys, keys.limit(0), "id", "b").where("possible").count() == 0

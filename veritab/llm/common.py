@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # Text handled at once by a Python task. One longer text is handled alone.
 TEXT_BYTES = 4 << 20
+# Bits of the filter that is sent to every task (16 MB).
+FILTER_BITS = 1 << 27
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,6 +70,24 @@ def picked(df: DataFrame, doc_id: str, most: int) -> DataFrame:
     return ids.orderBy(F.xxhash64(doc_id), doc_id).limit(most)
 
 
+def with_possible(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """Append ``possible``: false only where no row of ``keys`` has the values of ``columns``.
+
+    The keys become a bitmap of fixed size that every task gets, so most rows without a
+    match are told apart before a shuffle. A few false hits remain for an exact join; the
+    more keys there are, the more rows are left to it.
+    """
+    slot = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    marked = keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+    bitmap = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    bit = F.expr("shiftright(_byte, _place)").bitwiseAND(F.lit(1)) == 1
+    placed = df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket", "left")
+    placed = placed.withColumn("_byte", byte).withColumn("_place", (place % 8).cast("int"))
+    return placed.withColumn("possible", F.coalesce(bit, F.lit(False))).drop("_bucket", "_bits", "_byte", "_place")
+
+
 def over_groups(df: DataFrame, key: str, function: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Call ``function`` on tables of whole groups of ``key`` (a long that is never null).
 
@@ -163,8 +183,6 @@ def spans_at(offsets: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.arange(ends[-1]) + np.repeat(offsets[:-1][picks] - ends[:-1], lengths), ends
 
 
-
-
 def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge the groups that the links ``left``-``right`` connect; a group's label is its smallest index."""
     while True:

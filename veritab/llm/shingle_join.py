@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritab.llm.common import components, groups_of, in_blocks, join_labels, over_groups, stored, table, text_slices
+from veritab.llm.common import components, groups_of, in_blocks, join_labels, over_groups, stored, table, text_slices, with_possible
 
 # With 16 bands of 5 values, a pair at a similarity of 0.8 shares a band with a probability of 0.998.
 BANDS, BAND_SIZE = 16, 5
@@ -229,12 +229,15 @@ def similar_texts(df: DataFrame, threshold: float = 0.8, width: int = 5) -> Data
             *(F.first(c).alias(c) for c in ("runs", "signature", "bands")),
         )
     )
-    banded = classes.select("node", "runs", "signature", F.explode("bands").alias("band"))
+    bands = classes.select(F.explode("bands").alias("band")).groupBy("band").count().where("count > 1")
+    banded = with_possible(classes.select("node", "runs", "signature", F.explode("bands").alias("band")), bands, "band")
+    banded = banded.where("possible").drop("possible")
     buckets = in_blocks(banded, "band", "node", SIGNATURE_ROWS).drop("block", "lower", "upper")
     near = components(over_groups(buckets, "bucket", _candidates(threshold), "a long, b long"))
     members = near.union(near.select("root", "root").distinct())
-    compared = classes.select("node", "copies", "first.*").join(members, "node")
-    blocks = in_blocks(rows.join(compared, ["doc_id", "text_hash"]), "root", "node", TEXT_ROWS)
+    compared = stored(classes.select("node", "copies", "first.*").join(members, "node"))
+    candidates = with_possible(rows, compared, "doc_id", "text_hash").where("possible").drop("possible")
+    blocks = in_blocks(candidates.join(compared, ["doc_id", "text_hash"]), "root", "node", TEXT_ROWS)
     found = stored(
         over_groups(blocks.drop("doc_id", "text_hash"), "bucket", _verify(threshold, width), "a long, b long, links long")
     )
