@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from test_oracle import TABLES, same
 
-from veritab.plans import facts, profiles, quality, suites
+from veritab.plans import concepts, facts, gated, profiles, quality, suites
 
 REPORTS = [
     (facts.curated_facts_from_tables, facts.CURATED_FACTS_SQL),
@@ -27,6 +27,8 @@ REPORTS = [
     (suites.submissions_by_quarter_report, suites.SUBMISSIONS_BY_QUARTER_SQL),
     (suites.numbers_failures_report, suites.NUMBERS_FAILURES_BY_FILING_SQL),
     (suites.run_diff_report, suites.RUN_DIFF_SQL),
+    (concepts.custom_concept_matches_report, concepts.CUSTOM_CONCEPT_MATCHES_SQL),
+    (gated.gated_curation_report, gated.GATED_CURATION_SQL),
 ]
 
 

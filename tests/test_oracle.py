@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from veritab.plans import facts, profiles, quality, suites
+from veritab.plans import concepts, facts, gated, profiles, quality, suites
 
 TABLES = ("sub", "num", "tag", "pre", "sic")
 
@@ -84,6 +84,8 @@ def same(spark_df, duck, sql):
         (profiles.table_sizes_report, profiles.TABLE_SIZES_SQL),
         (quality.filing_timeliness_report, quality.FILING_TIMELINESS_SQL),
         (quality.restated_facts_report, quality.RESTATED_FACTS_SQL),
+        (concepts.custom_concept_matches_report, concepts.CUSTOM_CONCEPT_MATCHES_SQL),
+        (gated.gated_curation_report, gated.GATED_CURATION_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

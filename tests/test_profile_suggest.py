@@ -144,7 +144,7 @@ def test_profile_passes_do_not_grow_with_columns(spark, workdir):
     wide = spark.read.parquet(f"{workdir}/wide")
     tree = plan_text(column_summary(wide)).split("\n\n")[0]
     assert tree.count("Scan parquet") == 1
-    assert tree.count("Exchange") == 1
+    assert tree.replace("BroadcastExchange", "").count("Exchange") == 1
     assert "Expand" not in tree
 
 

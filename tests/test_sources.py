@@ -77,6 +77,16 @@ def test_catalog_table_is_replaced_at_the_given_path(spark, odd, workdir):
     assert multiset(spark.table("odd_filings")) == multiset(odd)
 
 
+def test_catalog_table_is_replaced_where_it_lies(spark, odd, workdir):
+    path = f"{workdir}/table"
+    for rows in (odd.limit(1), odd.limit(2), odd, odd.select("adsh", "name"), odd):
+        catalog.replace_table(rows, "filings_in_place", path)
+        assert multiset(spark.table("filings_in_place")) == multiset(rows)
+    with pytest.raises(AnalysisException):
+        catalog.replace_table(odd, "other_filings", path)
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_partitioned_reports_keep_runs(spark, odd, workdir):
     report = jobs.verification_report(odd, submission_keys_suite())
     for run in ("20200101_000000", "20200101_000001", "20200101_000002"):

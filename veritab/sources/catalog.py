@@ -44,17 +44,27 @@ def table_location(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> None:
-    """Create the external table ``name`` at ``path``, or point it there, with the rows of ``df``.
+    """Create the external table ``name`` at ``path``, or let it hold the rows of ``df`` from now on.
 
-    ``path`` must be new: the rows of an earlier version stay where they are, so
-    readers of the old folder are not disturbed and nothing stored is deleted.
-    The table changes only after all rows are written. A managed table of that
-    name is refused, since replacing it would delete its rows.
+    Nothing stored is deleted: where the table already lies at ``path``, its new rows
+    are written to a folder beside it, and the table is pointed there. It changes only
+    after all rows are written, and while the columns stay the same, readers find it at
+    any time. A path that holds anything else is refused, and so is a managed table of
+    that name, since replacing it would delete its rows.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name) and table_location(spark, name)[0] == "MANAGED":
-        raise ValueError(f"{name} is a managed table and is not replaced")
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        kind, location = table_location(spark, name)
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table and is not replaced")
+        own = stored_paths(spark, path)
+        if own and (location == own[0] or location.startswith(f"{own[0]}-version-")):
+            path = f"{path.rstrip('/')}-version-{run_stamp()}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).mode("errorifexists").save(path)
+    if exists and [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in df.schema]:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema)
 
