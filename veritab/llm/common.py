@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Text handled at once by a Python task. One longer text is handled alone.
-TEXT_BYTES = 4 << 20
-# Bits of the filter that is sent to every task (16 MB).
-FILTER_BITS = 1 << 27
+TEXT_BYTES = 1 << 20
+# Bits of the filter that is sent to every task (8 MB).
+FILTER_BITS = 1 << 26
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
