@@ -6,7 +6,7 @@ import pytest
 from fixtures import rows, tables
 from pyspark.sql import functions as F
 
-from veritab.plans import concepts, current, gated
+from veritab.plans import concepts, current, gated, periods, references
 from veritab.plans.tables import NUM_SCHEMA, SUB_SCHEMA, TAG_SCHEMA
 
 
@@ -111,3 +111,25 @@ def test_custom_concepts_find_the_closest_standard_name(spark):
     num = [("F1", name, version, None, 1, 0, "USD", 1.0, None) for name, version in [("assetsNetTotal", "F1")] * 3 + [("NetAssets", "v2")]]
     got = rows(concepts.custom_concept_matches(tag, spark.createDataFrame(num, NUM_SCHEMA)))
     assert got == [("NetAssets", "AssetsNet", 1.0, 0), ("assetsNetTotal", "AssetsNet", 2 / 3, 3)]
+
+
+def test_later_filings_never_change_what_was_known(spark):
+    sub = filings(spark, ("F1", 1, 20200301), ("F2", 1, 20210301), ("F3", 1, 20220301))
+    amounts = [("F1", 20191231, 1.0), ("F2", 20201231, 2.0), ("F2", 20191231, 1.5), ("F3", 20200630, 9.0), ("F3", 20211231, 3.0), ("F3", 20201231, None)]
+    num = spark.createDataFrame([(a, "Assets", "v", None, d, 0, "USD", v, None) for a, d, v in amounts], NUM_SCHEMA)
+    got = {(r["adsh"], r["ddate"]): (r["prior_ddate"], r["prior_value"], r["prior_adsh"]) for r in periods.facts_with_prior_period(num, sub).collect()}
+    none = (None, None, None)
+    assert got == {
+        ("F1", 20191231): none,
+        ("F2", 20191231): none,
+        ("F2", 20201231): (20191231, 1.5, "F2"),
+        ("F3", 20200630): (20191231, 1.5, "F2"),
+        ("F3", 20211231): (20201231, 2.0, "F2"),
+    }
+
+
+def test_references_name_the_rows_that_break_them(spark):
+    orders = spark.createDataFrame([(n % 30, "x") for n in range(99)] + [(77, None)], "buyer int, note string")
+    people = spark.createDataFrame([(n, None) for n in range(40)] * 2, "id long, nick string")
+    got = rows(references.suggested_references({"orders": orders, "people": people}))
+    assert got == [("orders", "buyer", "people", "id", 100, 1, 31, True)]

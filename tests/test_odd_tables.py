@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from test_oracle import TABLES, same
 
-from veritab.plans import concepts, facts, gated, profiles, quality, suites
+from veritab.plans import concepts, facts, gated, periods, profiles, quality, references, suites
 
 REPORTS = [
     (facts.curated_facts_from_tables, facts.CURATED_FACTS_SQL),
@@ -29,6 +29,9 @@ REPORTS = [
     (suites.run_diff_report, suites.RUN_DIFF_SQL),
     (concepts.custom_concept_matches_report, concepts.CUSTOM_CONCEPT_MATCHES_SQL),
     (gated.gated_curation_report, gated.GATED_CURATION_SQL),
+    (periods.facts_with_prior_period_report, periods.PRIOR_PERIOD_SQL),
+    (periods.key_figures_panel_report, periods.KEY_FIGURES_SQL),
+    (references.suggested_references_report, references.SUGGESTED_REFERENCES_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from veritab.plans import concepts, facts, gated, profiles, quality, suites
+from veritab.plans import concepts, facts, gated, periods, profiles, quality, references, suites
 
 TABLES = ("sub", "num", "tag", "pre", "sic")
 
@@ -86,6 +86,9 @@ def same(spark_df, duck, sql):
         (quality.restated_facts_report, quality.RESTATED_FACTS_SQL),
         (concepts.custom_concept_matches_report, concepts.CUSTOM_CONCEPT_MATCHES_SQL),
         (gated.gated_curation_report, gated.GATED_CURATION_SQL),
+        (periods.facts_with_prior_period_report, periods.PRIOR_PERIOD_SQL),
+        (periods.key_figures_panel_report, periods.KEY_FIGURES_SQL),
+        (references.suggested_references_report, references.SUGGESTED_REFERENCES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -68,13 +68,18 @@ def take_in(delivery: DataFrame, sub: DataFrame, folder: str) -> None:
     merged.hint("rebalance", "year").write.partitionBy("year").parquet(f"{folder.rstrip('/')}/delivery-{number:08d}")
 
 
-def current_facts(spark: SparkSession, folder: str) -> DataFrame:
+def latest_amounts(reported: DataFrame) -> DataFrame:
     """Each fact with the amount of the filing that reported it last, and the number of filings that report it.
 
     Of filings of one day, the greatest accession number counts. A filing that gives
     several different amounts leaves the amount open (NULL).
     """
     last = F.max(F.struct("filed", "adsh", "low", "high"))
-    facts = _stored(spark, folder).groupBy(*FACT_KEY).agg(last.alias("last"), F.count("*").alias("n_filings"))
+    facts = reported.groupBy(*FACT_KEY).agg(last.alias("last"), F.count("*").alias("n_filings"))
     value = F.when(F.col("last.low") == F.col("last.high"), F.col("last.low")).alias("value")
     return facts.select(*FACT_KEY, value, "last.adsh", "last.filed", "n_filings")
+
+
+def current_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of all deliveries taken in so far, as ``latest_amounts`` gives them."""
+    return latest_amounts(_stored(spark, folder))
