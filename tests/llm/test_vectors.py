@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from veritab.llm.vector_dedup import near_duplicate_vectors
 from veritab.llm.vector_search import nearest_vectors
+from veritab.llm.vectors import sampled
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -111,3 +113,11 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     df = spark.createDataFrame([(i, [float(x) for x in v], "") for i, v in enumerate(vectors)], SCHEMA)
     got = near_duplicate_vectors(df).collect()
     assert {(r.n_links, r.component_id) for r in got} == {(299, 0)}
+
+
+def test_sample_is_the_same_however_rows_are_spread(spark):
+    rows = spark.range(50_000)
+    lowest = [r.id for r in rows.orderBy(F.xxhash64("id")).limit(500).collect()]
+    for parts in (1, 60):
+        assert [r.id for r in sampled(rows.repartition(parts), "id", 500).collect()] == lowest
+    assert sampled(rows.limit(700), "id", 500).count() == 500 and sampled(rows.limit(0), "id", 500).count() == 0

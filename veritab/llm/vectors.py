@@ -34,9 +34,22 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+def sampled(rows: DataFrame, column: str, most: int) -> DataFrame:
+    """The ``most`` rows with the lowest hash of ``column``, or all if there are fewer.
+
+    Rows that cannot be among them are dropped where they lie, so that each partition
+    sends only its part of about twice the sample.
+    """
+    count = rows.count()
+    hashed = rows.withColumn("_h", F.xxhash64(column))
+    if count > 2 * most:
+        hashed = hashed.where(F.col("_h") < -(1 << 63) + (2 * most << 64) // count)
+    return hashed.orderBy("_h").limit(most).drop("_h")
+
+
 def bounded_sample(rows: DataFrame, column: str, most: int) -> np.ndarray:
     """At most ``most`` vectors, the same ones in every run, as unit rows."""
-    picked = rows.select("embedding", F.xxhash64(column).alias("_h")).orderBy("_h").limit(most).collect()
+    picked = sampled(rows.select("embedding", column), column, most).select("embedding").collect()
     width = max((len(row.embedding) for row in picked), default=0)
     return unit_rows([row.embedding for row in picked], width)
 
