@@ -133,3 +133,9 @@ def test_references_name_the_rows_that_break_them(spark):
     people = spark.createDataFrame([(n, None) for n in range(40)] * 2, "id long, nick string")
     got = rows(references.suggested_references({"orders": orders, "people": people}))
     assert got == [("orders", "buyer", "people", "id", 100, 1, 31, True)]
+
+
+def test_rows_that_swap_a_missing_value_are_different(spark):
+    left = spark.createDataFrame([(1,), (1,)], "a int")
+    right = spark.createDataFrame([(1, "x", None), (1, None, "x")], "b int, c string, d string")
+    assert rows(references.suggested_references({"left": left, "right": right}))[0] == ("left", "a", "right", "b", 2, 0, 1, False)

@@ -1,5 +1,6 @@
 """Streaming and incremental jobs end with the same result as the batch jobs."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -7,13 +8,14 @@ import shutil
 import pytest
 from fixtures import rows, tables
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import DateType, StructField, StructType
 
 from veritab import verify
 from veritab.plans import facts, jobs
 from veritab.plans.suites import number_keys_suite
 from veritab.plans.tables import NUM_SCHEMA
 from veritab.sources.delimited import write_tsv
-from veritab.streaming.facts import stream_curated_facts, stream_number_report
+from veritab.streaming.facts import stream_curated_facts, stream_new_numbers, stream_number_report
 
 
 def deliveries(spark, num, workdir, parts=4):
@@ -80,3 +82,25 @@ def test_incremental_report_counts_each_delivery_once(spark, workdir):
         )
     expected = verify(t["num"], number_keys_suite()).rows
     assert sorted(tuple(r) for r in report.collect()) == sorted(tuple(r) for r in expected)
+
+
+@pytest.mark.parametrize("cuts", [(1, 2, 3), (3,)], ids=["restarted", "at once"])
+def test_stream_passes_each_number_on_once(spark, workdir, cuts):
+    def number(coreg, value, footnote, day):
+        return ("A1", "Assets", "v", coreg, 20191231, 0, "USD", value, footnote, dt.date(2020, 1, 1) + dt.timedelta(day))
+
+    days = [
+        [number(None, 1.0, "x", 0), number(None, 1.0, "x", 0), number("x", 1.0, None, 0)],  # the third is another row
+        [number(None, 1.0, "x", 30), number(None, 2.0, "x", 29), number(None, None, None, 29)],
+        [number(None, 2.0, "x", 59), number("X", 1.0, None, 59), number(None, None, None, 59)],
+    ]
+    schema = StructType([*NUM_SCHEMA, StructField("delivered", DateType())])
+    files = []
+    for i, day in enumerate(days):
+        write_tsv(spark.createDataFrame(day, schema).coalesce(1), f"{workdir}/day{i}")
+        files += glob.glob(f"{workdir}/day{i}/part-*.csv")
+    incoming, result = f"{workdir}/in", None
+    for start, end in zip((0, *cuts), cuts, strict=False):
+        arrive(files[start:end], incoming)
+        result = stream_new_numbers(spark, incoming, NUM_SCHEMA, "delivered", f"{workdir}/out", f"{workdir}/ckpt", max_files=1)
+    assert rows(result) == sorted({r[:-1] for day in days for r in day}, key=repr)

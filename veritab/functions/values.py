@@ -6,6 +6,8 @@ expressions stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -128,3 +130,8 @@ def canonical_text(c: Column, data_type: DataType) -> Column:
     if is_string_type(data_type):
         return c
     return c.cast("string")
+
+
+def row_hash(values: Sequence[Column], seed: int = 0) -> Column:
+    """Hash of several values. Hashing skips NULLs, so which values are NULL is hashed as well."""
+    return F.xxhash64(F.lit(seed), *(v.isNull() for v in values), *values)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from veritab.functions.values import row_hash
 from veritab.operators.metrics import quote_name
 from veritab.plans.tables import SCHEMAS, read_table
 
@@ -41,7 +42,8 @@ def column_values(df: DataFrame, table: str) -> DataFrame:
     texts are not moved.
     """
     fields = [f for f in df.schema if isinstance(f.dataType, (StringType, IntegralType))]
-    row = F.struct(F.xxhash64("*"), F.xxhash64(F.lit(1), "*"))
+    whole = [F.col(quote_name(c)) for c in df.columns]
+    row = F.struct(row_hash(whole), row_hash(whole, 1))
 
     def entry(field) -> Column:
         kind = F.lit("text" if isinstance(field.dataType, StringType) else "integer")
