@@ -18,43 +18,41 @@ from veritab.functions.values import (
     BOOLEAN,
     FRACTIONAL,
     INTEGRAL,
-    STRING,
     UNKNOWN,
-    as_number,
     detected_type,
     is_numeric_type,
     is_string_type,
-    value_class,
 )
 from veritab.operators.metrics import quote_name
-from veritab.operators.profile import type_kind
+from veritab.operators.profile import text_class_code, type_kind
 from veritab.operators.suggest import DEFAULT_RULES, Rules, all_suggestions
 from veritab.plans.tables import read_table
 
-CLASSES = {"n_integral": INTEGRAL, "n_fractional": FRACTIONAL, "n_boolean": BOOLEAN, "n_string": STRING}
+# Counts of the value classes of text, with the codes that ``text_class_code`` gives them.
+CLASSES = {"n_integral": 1, "n_fractional": 2, "n_boolean": 3, "n_string": 4}
 SUMS = ("n_rows", "n_present", *CLASSES)
 
 
 def _entry(field: StructField) -> Column:
-    value, text = F.col(quote_name(field.name)), is_string_type(field.dataType)
-    number = as_number(value, field.dataType) if text or is_numeric_type(field.dataType) else F.lit(None)
+    value = F.col(quote_name(field.name))
     return F.struct(
         F.lit(field.name).alias("column"),
         F.lit(type_kind(field.dataType)).alias("data_type"),
         value.isNotNull().alias("present"),
-        (value_class(value) if text else F.lit(None).cast("string")).alias("kind"),
-        number.cast("double").alias("number"),
-        (value if text else F.lit(None).cast("string")).alias("text"),
+        (value if is_numeric_type(field.dataType) else F.lit(None)).cast("double").alias("amount"),
+        (value if is_string_type(field.dataType) else F.lit(None)).cast("string").alias("text"),
     )
 
 
 def yearly_counts(df: DataFrame, year: str) -> DataFrame:
     """One row per year and column: rows, present values, classes of text, and numbers of at least 0."""
     entries = df.select(F.col(year).alias("year"), F.inline(F.array(*(_entry(f) for f in df.schema if f.name != year))))
-    return entries.groupBy("year", "column", "data_type").agg(
+    in_text = F.when(F.col("class") <= CLASSES["n_fractional"], F.col("text").try_cast("double"))
+    classed = entries.withColumn("class", text_class_code("text")).withColumn("number", F.coalesce("amount", in_text))
+    return classed.groupBy("year", "column", "data_type").agg(
         F.count("*").alias("n_rows"),
         F.count_if("present").alias("n_present"),
-        *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in CLASSES.items()),
+        *(F.count_if(F.col("class") == code).alias(name) for name, code in CLASSES.items()),
         F.min("number").alias("min_value"),
         F.count_if(F.col("number") >= 0).alias("n_at_least_0"),
         F.approx_count_distinct("text", 0.05).alias("about_distinct"),
@@ -129,7 +127,7 @@ def backtest(df: DataFrame, year: str, rules: Rules = DEFAULT_RULES) -> DataFram
     """
     dated = df.where(F.col(year).isNotNull())
     counts = yearly_counts(dated, year).persist()
-    before = _before(counts)
+    before = _before(counts).persist()
     values = _few_values(dated, counts, year, rules.max_distinct)
     hist = _histograms(values, before, rules.max_distinct).persist()
     suggested = all_suggestions(before, hist, rules)
@@ -163,7 +161,7 @@ def backtest(df: DataFrame, year: str, rules: Rules = DEFAULT_RULES) -> DataFram
         )
     )
     rows = result.collect()
-    for frame in (counts, hist):
+    for frame in (counts, before, hist):
         frame.unpersist()
     return df.sparkSession.createDataFrame(rows, result.schema)
 

@@ -28,17 +28,21 @@ STATE_SCHEMA = (
 def _column_state(field: StructField) -> Column:
     value = F.col(quote_name(field.name))
     is_number = is_numeric_type(field.dataType)
-    number = value.cast("double") if is_number else F.lit(None).cast("double")
+    number = value.cast("double")
+    figures = {
+        "low": F.min(number),
+        "high": F.max(number),
+        "total": F.sum(number),
+        "ranked": F.kll_sketch_agg_double(number, ORDER_SKETCH_SIZE),
+    }
+    kinds = {"low": "double", "high": "double", "total": "double", "ranked": "binary"}
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.lit(is_number).alias("is_number"),
         F.count("*").alias("n_rows"),
         F.count(value).alias("n_present"),
         F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_REGISTERS_LOG2).alias("different"),
-        F.min(number).alias("low"),
-        F.max(number).alias("high"),
-        F.sum(number).alias("total"),
-        (F.kll_sketch_agg_double(number, ORDER_SKETCH_SIZE) if is_number else F.lit(None).cast("binary")).alias("ranked"),
+        *((figure if is_number else F.lit(None).cast(kinds[name])).alias(name) for name, figure in figures.items()),
     )
 
 
