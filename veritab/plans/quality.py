@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veritab.functions.dates import date_from_yyyymmdd, quarter_label
+from veritab.functions.values import row_hash
 from veritab.operators.checks import Check, CheckLevel
 from veritab.operators.metrics import quote_name
 from veritab.operators.profile import QUANTILE_ACCURACY
@@ -27,14 +28,21 @@ from veritab.sources.delimited import read_csv, write_csv, write_csv_single_file
 FACT_KEY = ("adsh", "tag", "version", "ddate", "qtrs", "uom", "coreg")
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Row count, distinct rows (all columns, NULL equal to NULL) and exact repeats.
+def row_copies(df: DataFrame) -> DataFrame:
+    """How often each distinct row of ``df`` occurs (all columns, NULL equal to NULL), with two hashes in its place.
 
-    One grouping by every column gives the copies of each distinct row; the
-    map-side partial aggregation collapses repeats before the shuffle.
+    The hashes are dealt out before they are counted, in as many parts as the session
+    sets for shuffles, so that no task holds more than its share of them.
     """
-    copies = df.groupBy(*[F.col(quote_name(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
-    return copies.agg(
+    whole = [F.col(quote_name(c)) for c in df.columns]
+    hashes = df.select(row_hash(whole).alias("hash0"), row_hash(whole, 1).alias("hash1"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hashes.repartition(parts, "hash0").groupBy("hash0", "hash1").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """Row count, distinct rows (all columns, NULL equal to NULL) and exact repeats."""
+    return row_copies(df).agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
     ).select("n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"))
