@@ -62,21 +62,21 @@ def facts_with_prior_period(num: DataFrame, sub: DataFrame) -> DataFrame:
     then known for the chosen period is the last one up to that day. A filing that gives
     several amounts for one item and period has none there.
     """
-    item = ["cik", "tag", "company", "qtrs", "uom"]
-    # A text that is never NULL stands for the co-registrant in joins.
-    company = F.coalesce(F.concat(F.lit("="), "coreg"), F.lit("")).alias("company")
-    amounts = reported_amounts(num, sub).where("low = high").select("*", company)
-    known = amounts.groupBy(*item, "ddate").agg(F.min("filed").alias("since"))
-    periods = known.groupBy(*item).agg(F.array_sort(F.collect_list(F.struct("ddate", "since"))).alias("periods"))
+    item = ["cik", "tag", "coreg", "qtrs", "uom"]
+    # All amounts of an item meet once; every step below keeps them together.
+    amounts = reported_amounts(num, sub).where("low = high").repartition(*item)
+    dated = amounts.withColumn("since", F.min("filed").over(Window.partitionBy(*item, "ddate")))
+    periods = F.collect_set(F.struct("ddate", "since")).over(Window.partitionBy(*item))
     earlier = F.filter("periods", lambda p: (p["ddate"] < F.col("ddate")) & (p["since"] <= F.col("filed")))
-    latest = F.get(F.reverse(earlier), F.lit(0))["ddate"].alias("prior_ddate")
-    rows = amounts.join(periods, item).select(*item, "coreg", "adsh", "filed", "ddate", F.col("low").alias("value"), latest)
-    # Amounts and the rows that ask for them meet per item and period, in the order of filing.
-    answers = amounts.select(*item, F.col("ddate").alias("period"), "filed", F.struct("filed", "adsh", F.col("low").alias("value")).alias("known"))
-    questions = rows.where("prior_ddate is not null").withColumn("period", F.col("prior_ddate"))
-    until = Window.partitionBy(*item, "period").orderBy("filed").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    both = questions.unionByName(answers, allowMissingColumns=True).withColumn("prior", F.max("known").over(until)).where("adsh is not null")
-    found = both.unionByName(rows.where("prior_ddate is null"), allowMissingColumns=True)
+    latest = F.array_max(F.transform(earlier, lambda p: p["ddate"])).alias("prior_ddate")
+    rows = dated.withColumn("periods", periods).select(*item, "adsh", "filed", "ddate", F.col("low").alias("value"), latest)
+    # Each amount is an answer for its own period and asks for the prior one; both meet in the order of filing.
+    own = F.struct("filed", "adsh", "value")
+    answer = F.struct(F.col("ddate").alias("about"), own.alias("known"))
+    question = F.struct(F.col("prior_ddate").alias("about"), F.when(F.lit(False), own).alias("known"))
+    both = rows.select("*", F.inline(F.array(answer, question)))
+    until = Window.partitionBy(*item, "about").orderBy("filed").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("prior", F.max("known").over(until)).where("known is null")
     return found.select(
         "adsh", "cik", "tag", "coreg", "ddate", "qtrs", "uom", "value", "prior_ddate", F.col("prior.value").alias("prior_value"), F.col("prior.adsh").alias("prior_adsh")
     )
