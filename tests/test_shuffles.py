@@ -27,3 +27,8 @@ def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
     found = plan(copies)  # from the last step down to the first
     assert found.rindex("HashAggregate") < found.index("Exchange")
     assert sorted(r["copies"] for r in copies.collect()) == [1, 3]
+
+
+def test_values_of_a_column_are_moved_without_names_or_rows(spark):
+    found = references.column_values(spark.createDataFrame([], NUM_SCHEMA), {"adsh": 0, "ddate": 1})
+    assert [f.dataType.simpleString() for f in found.schema] == ["int", "bigint", "bigint", "bigint"]

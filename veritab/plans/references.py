@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from veritab.functions.values import row_hash
 from veritab.operators.metrics import quote_name
+from veritab.plans.quality import row_copies
 from veritab.plans.tables import SCHEMAS, read_table
 
 # Share of a column's filled rows whose value must occur in the other column.
@@ -35,25 +35,21 @@ WHERE n_found >= {LEAST_FOUND} * own.n_rows
 """
 
 
-def column_values(df: DataFrame, table: str) -> DataFrame:
-    """One row per text or integer column and different value of ``df``: its rows, and whether these are all equal.
+def column_values(df: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """One row per column in ``numbers`` and different value of it in ``df``, with its number of rows.
 
-    A value is kept as two hashes of its kind and text, 128 bits in all, so that long
-    texts are not moved.
+    A column is given by its number, and a value as two hashes of its kind and text, 128
+    bits in all, so that neither names nor long texts are moved.
     """
-    fields = [f for f in df.schema if isinstance(f.dataType, (StringType, IntegralType))]
-    whole = [F.col(quote_name(c)) for c in df.columns]
-    row = F.struct(row_hash(whole), row_hash(whole, 1))
 
-    def entry(field) -> Column:
-        kind = F.lit("text" if isinstance(field.dataType, StringType) else "integer")
-        text = F.col(quote_name(field.name)).cast("string")
-        value = F.when(text.isNotNull(), F.struct(F.xxhash64(kind, text).alias("a"), F.xxhash64(F.lit(1), kind, text).alias("b")))
-        return F.struct(F.lit(f"{table}.{field.name}").alias("column"), kind.alias("kind"), value.alias("value"))
+    def entry(name: str) -> Column:
+        kind = F.lit("text" if isinstance(df.schema[name].dataType, StringType) else "integer")
+        text = F.col(quote_name(name)).cast("string")
+        low, high = (F.when(text.isNotNull(), F.xxhash64(*seed, kind, text)) for seed in ((), (F.lit(1),)))
+        return F.struct(F.lit(numbers[name]).alias("column"), low.alias("low"), high.alias("high"))
 
-    each = df.select(row.alias("row"), F.explode(F.array(*map(entry, fields))).alias("entry")).select("row", "entry.*")
-    # NULLs are one group; whether rows without a value differ matters to a key.
-    return each.groupBy("column", "kind", "value").agg(F.count("*").alias("n"), (F.min("row") == F.max("row")).alias("one_row"))
+    # NULLs are one group; whether a column has any matters to a key.
+    return df.select(F.inline(F.array(*map(entry, numbers)))).groupBy("column", "low", "high").agg(F.count("*").alias("n"))
 
 
 def suggested_references(tables: dict[str, DataFrame], least: float = LEAST_FOUND) -> DataFrame:
@@ -61,30 +57,35 @@ def suggested_references(tables: dict[str, DataFrame], least: float = LEAST_FOUN
 
     All columns are grouped by value at once. What matters of a value is which columns
     hold it, and there are few such combinations, so pairs are formed from those alone.
+    A column is a key if it has as many values, NULL among them, as its table has different rows.
     """
-    values = reduce(DataFrame.union, (column_values(df, name) for name, df in tables.items()))
+    columns = [(t, f.name) for t, df in tables.items() for f in df.schema if isinstance(f.dataType, (StringType, IntegralType))]
+    numbers = {t: {name: i for i, (table, name) in enumerate(columns) if table == t} for t in tables}
+    values = reduce(DataFrame.union, (column_values(df, numbers[t]) for t, df in tables.items() if numbers[t]))
     # One row per combination of columns and column in it; a value that no other column holds counts too.
-    held = values.groupBy("kind", "value").agg(F.array_sort(F.collect_list(F.struct("column", "n", "one_row"))).alias("held"))
-    inside = F.when(F.col("value").isNotNull(), F.col("held.column")).otherwise(F.array().cast("array<string>"))
-    each = held.select("kind", inside.alias("together"), F.inline("held"))
-    patterns = each.groupBy("kind", "together", "column").agg(
-        F.sum("n").alias("n"), F.count("*").alias("n_values"), F.every("one_row").alias("one_row")
-    )
+    held = values.groupBy("low", "high").agg(F.array_sort(F.collect_list(F.struct("column", "n"))).alias("held"))
+    inside = F.when(F.col("low").isNotNull(), F.col("held.column")).otherwise(F.array().cast("array<int>"))
+    each = held.select(inside.alias("together"), F.inline("held"))
+    patterns = each.groupBy("together", "column").agg(F.sum("n").alias("n"), F.count("*").alias("n_values"))
     filled = patterns.where("size(together) > 0")
-    totals = filled.groupBy("column", "kind").agg(F.sum("n").alias("n_rows"), F.sum("n_values").alias("n_values"))
-    keys = patterns.groupBy(F.col("column").alias("target")).agg(F.every("one_row").alias("target_is_key"))
+    totals = filled.groupBy("column").agg(F.sum("n").alias("n_rows"), F.sum("n_values").alias("n_values"))
+    table_of = F.element_at(F.lit([t for t, _ in columns]), F.col("column") + 1)
+    different = reduce(DataFrame.union, (row_copies(df).agg(F.count("*").alias("n_different")).select(F.lit(t).alias("table"), "*") for t, df in tables.items()))
+    held_values = patterns.groupBy("column").agg(F.sum("n_values").alias("n_groups")).withColumn("table", table_of)
+    keys = held_values.join(F.broadcast(different), "table").select(F.col("column").alias("target"), (F.col("n_groups") == F.col("n_different")).alias("target_is_key"))
     pairs = filled.select("column", "n", F.explode("together").alias("target")).groupBy("column", "target").agg(F.sum("n").alias("n_found"))
-    parts = {name: F.split(name, "[.]", 2) for name in ("column", "target")}
+    names = F.lit([name for _, name in columns])
+    target_table = F.element_at(F.lit([t for t, _ in columns]), F.col("target") + 1)
     return (
-        pairs.where(parts["column"][0] != parts["target"][0])
+        pairs.where(table_of != target_table)
         .join(totals, "column")
         .where(F.col("n_found") >= F.col("n_rows") * least)
         .join(keys, "target")
         .select(
-            parts["column"][0].alias("table_name"),
-            parts["column"][1].alias("column_name"),
-            parts["target"][0].alias("target_table"),
-            parts["target"][1].alias("target_column"),
+            table_of.alias("table_name"),
+            F.element_at(names, F.col("column") + 1).alias("column_name"),
+            target_table.alias("target_table"),
+            F.element_at(names, F.col("target") + 1).alias("target_column"),
             "n_rows",
             (F.col("n_rows") - F.col("n_found")).alias("n_missing"),
             "n_values",
