@@ -176,14 +176,18 @@ def industry_fact_summary(sub: DataFrame, num: DataFrame, sic: DataFrame, tags=K
 
 def orphan_numbers(sub: DataFrame, num: DataFrame) -> DataFrame:
     """Filing keys of ``num`` with no ``sub`` row, and how many numbers each has."""
-    per_filing = num.groupBy("adsh").agg(F.count(F.lit(1)).alias("n_rows"))
-    return per_filing.join(sub.select("adsh").distinct(), "adsh", "left_anti")
+    return _rows_without_filing(sub, num)
+
+
+def _rows_without_filing(sub: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows per filing key that ``sub`` lacks; known filings are left out first, so that only the others are held while counting."""
+    unknown = rows.select("adsh").join(sub.select("adsh"), "adsh", "left_anti")
+    return unknown.groupBy("adsh").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def orphan_presentation_lines(sub: DataFrame, pre: DataFrame) -> DataFrame:
     """Filing keys of ``pre`` with no ``sub`` row, and how many presentation lines each has."""
-    per_filing = pre.groupBy("adsh").agg(F.count(F.lit(1)).alias("n_rows"))
-    return per_filing.join(sub.select("adsh").distinct(), "adsh", "left_anti")
+    return _rows_without_filing(sub, pre)
 
 
 def resent_filings(sub: DataFrame) -> DataFrame:
