@@ -11,7 +11,7 @@ run id, so they also keep every run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import uuid
 
@@ -279,7 +279,7 @@ def report_from_states(spark: SparkSession, checks: list[Check], schema, state_r
 
 def verify_delivery(
     spark: SparkSession,
-    delivery_path: str,
+    delivery_path: str | Sequence[str],
     delivery: str,
     suite: Check,
     state_root: str,
@@ -289,7 +289,7 @@ def verify_delivery(
 ) -> DataFrame:
     """Verify the union of all deliveries so far while reading only the new one.
 
-    The new delivery's metric state is stored, all stored states are merged,
+    A delivery may be several files. Its metric state is stored, all stored states are merged,
     and the report is written under ``<dataset>/verification/<run_id>``.
     """
     schema = DATASET_SCHEMAS[dataset]
