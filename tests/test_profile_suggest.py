@@ -5,7 +5,7 @@ from fixtures import tables
 
 from veritab import verify
 from veritab.functions.bounds import share_lower_bound_value
-from veritab.operators.profile import column_summary, distinct_counts, histograms, value_counts
+from veritab.operators.profile import column_summary, distinct_counts, histogram_candidates_of, histograms, value_counts
 from veritab.plans import profiles
 from veritab.plans.quality import check_from_suggestions, suggest_then_verify
 
@@ -148,6 +148,24 @@ def test_profile_passes_do_not_grow_with_columns(spark, workdir):
     assert "Expand" not in tree
 
 
+def test_suggestions_read_a_table_once_for_all_but_the_histograms(spark, workdir):
+    from fixtures import plan_text
+
+    tables(spark)["sub"].write.parquet(f"{workdir}/sub")
+    summary, hist = profiles.suggestion_inputs(spark.read.parquet(f"{workdir}/sub"))
+    assert plan_text(summary).count("Scan parquet") == 0
+    assert plan_text(hist).split("\n\n")[0].count("Scan parquet") == 1
+
+
+def test_summary_keeps_every_column_that_can_have_a_histogram(spark):
+    few = [f"cast(id % {n} as string) as c{n}" for n in (1, 119, 120)]
+    df = spark.range(5000).selectExpr(*few, "cast(null as string) as none", "cast(id as string) as many", "id")
+    for table, expected in ((df, ["c1", "c119", "c120", "none"]), (df.limit(0), ["c1", "c119", "c120", "none", "many"])):
+        summary = column_summary(table).collect()
+        unread = table.where("raise_error('read again') is null")
+        assert histogram_candidates_of(unread, ("string",), summary=summary) == expected
+
+
 def test_column_quartiles_within_rank_error(spark, sf001):
     import pyarrow.parquet as pq
 

suggest_datasets: summarise a dataset and pick its histogram columns in one scan

Symptom: suggest_datasets parsed every dataset's text three times: to find the text columns with few values, to summarise all columns, and to count the values of the few.
Evidence: on 4,040,000 numbers it read 22,553,023 rows and took 908 CPU seconds a GB; the first two passes read the same rows for one small result each.
Fix: the summary now also estimates distinct values, and the histogram columns are chosen from it. Its entries are grouped by column number instead of name and type, which pays for the added estimate. The summary, a row per column, is collected once instead of being cached.
Effect: at 1 GB of input CPU 1155 -> 1088 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 17.67 -> 12.08 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4858 -> 4518 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 105.20 -> 71.95 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1254 -> 905 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 17.97 -> 12.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType, TimestampType
 
@@ -119,8 +119,8 @@ def column_summary(
     numbers, and kept only when every value is one.
 
     Every row is unpivoted into one entry per column carrying the value in the
-    forms the measures need, and the entries are aggregated grouped by
-    column. The aggregation code has the same size for 5 or 500 columns, and
+    forms the measures need, and the entries are aggregated grouped by the
+    column's number, which is cheaper to compare than its name. The aggregation code has the same size for 5 or 500 columns, and
     the shuffle carries one partial row per column and task. Only the listed
     columns are read from the source.
     """
@@ -158,8 +158,7 @@ def column_summary(
         if DISTINCT in measures:
             forms.append(F.when(c.isNotNull(), F.xxhash64(canonical_value(c, data_type))).alias(f"h{i}"))
         fields = [
-            F.lit(name).alias("column_name"),
-            F.lit(type_kind(data_type)).alias("data_type"),
+            F.lit(i).alias("i"),
             F.col(f"p{i}").alias("p"),
             F.col(f"k{i}").alias("k"),
             F.col(f"x{i}").alias("x"),
@@ -203,15 +202,16 @@ def column_summary(
         aggs.append(F.percentile_approx("xq", list(QUARTILES), QUANTILE_ACCURACY).alias("qq"))
     # A table without rows has no entries, yet each of its columns gets a row.
     listed = df.sparkSession.createDataFrame(
-        [(n, type_kind(schema[n].dataType)) for n in names], "column_name string, data_type string"
+        [(i, n, type_kind(schema[n].dataType)) for i, n in enumerate(names)],
+        "i int, column_name string, data_type string",
     )
     counted = ["n_rows", "n_present"]
     if DISTINCT in measures:
         counted.append("approx_distinct")
     if want_classes:
         counted += ["n_integral", "n_fractional", "n_boolean", "n_string"]
-    measured = pairs.groupBy("column_name", "data_type").agg(*aggs)
-    summary = listed.join(measured, ["column_name", "data_type"], "left").fillna(0, counted)
+    measured = pairs.groupBy("i").agg(*aggs)
+    summary = listed.join(measured, "i", "left").fillna(0, counted)
     kind = F.col("data_type")
     is_text = kind == "string"
     classes = [F.col(n) for n in ("n_integral", "n_fractional", "n_boolean", "n_string")]
@@ -463,10 +463,17 @@ def histograms(
     return with_stats.where(F.col("n_distinct") <= max_distinct)
 
 
-def histogram_candidates_of(df: DataFrame, kinds: Sequence[str], max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> list[str]:
+def histogram_candidates_of(
+    df: DataFrame,
+    kinds: Sequence[str],
+    max_distinct: int = HISTOGRAM_MAX_DISTINCT,
+    summary: Sequence[Row] | None = None,
+) -> list[str]:
     """Columns of the given kinds that can have at most ``max_distinct`` values.
 
-    The values of a column are hashed into the 32,768 bits of a bitmap. There are
+    With the rows of a ``column_summary`` that has the ``distinct`` measure, nothing
+    is read: its estimate never reaches twice the number of so few values, so the
+    columns up to there hold all that are within the limit. Otherwise, the values of a column are hashed into the 32,768 bits of a bitmap. There are
     never more bits set than distinct values, so no column within the limit is
     left out; the few others that pass are dropped by the exact count later. One
     aggregation, whose single row (one number per column) reaches the driver.
@@ -474,6 +481,9 @@ def histogram_candidates_of(df: DataFrame, kinds: Sequence[str], max_distinct: i
     names = columns_of_kind(df, kinds)
     if not names:
         return []
+    if summary is not None:
+        estimates = {r["column_name"]: r["approx_distinct"] for r in summary}
+        return [n for n in names if estimates[n] <= 2 * max_distinct]
     bits = []
     for i, n in enumerate(names):
         c = F.col(quote_name(n))

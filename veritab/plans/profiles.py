@@ -141,9 +141,17 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def suggestion_inputs(df: DataFrame, rules: Rules = DEFAULT_RULES, measures=(CLASSES,)) -> tuple[DataFrame, DataFrame]:
-    """The summary and the histograms of text columns the range rules consider."""
-    cols = histogram_candidates_of(df, ("string",), rules.max_distinct)
-    return column_summary(df, measures=measures), histograms(df, cols, rules.max_distinct)
+    """The summary and the histograms of text columns the range rules consider.
+
+    The summary, one row per column, is collected once and returned as a local
+    DataFrame. It also tells which columns can have few values, so the table is
+    read once for it and once for the histograms.
+    """
+    summary = column_summary(df, measures={*measures, DISTINCT})
+    rows = summary.collect()
+    cols = histogram_candidates_of(df, ("string",), rules.max_distinct, rows)
+    local = df.sparkSession.createDataFrame(rows, summary.schema).coalesce(1)
+    return local, histograms(df, cols, rules.max_distinct)
 
 
 def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -151,14 +159,14 @@ def suggestions(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     The result is at most six rows per column, each with at most the
     histogram limit of values, so it is collected once and returned as a
-    local DataFrame; the summary and histograms, which several rules read, are
-    persisted until then.
+    local DataFrame; the histograms, which several rules read, are persisted
+    until then.
     """
-    summary, hist = (frame.persist() for frame in suggestion_inputs(df, rules, (CLASSES, STATS)))
+    summary, hist = suggestion_inputs(df, rules, (CLASSES, STATS))
+    hist.persist()
     result = all_suggestions(summary, hist, rules)
     rows = result.collect()
-    for frame in (summary, hist):
-        frame.unpersist()
+    hist.unpersist()
     return df.sparkSession.createDataFrame(rows, result.schema)
 
 
