@@ -42,6 +42,15 @@ def test_amount_in_the_wrong_scale_is_found(spark):
     assert [(r["value"], r["n_values"]) for r in anomalies.fact_value_outliers(num).collect()] == [(115000.0, 7)]
 
 
+def test_repeated_outliers_stay_and_amounts_without_concept_or_unit_go(spark):
+    # Made-up amounts: the last of each group is given in thousands, and is reported twice.
+    amounts = [100.0, 110.0, -120.0, 90.0, 105.0, 95.0, 115000.0, 115000.0]
+    groups = [("Assets", "USD"), (None, "USD"), ("Assets", None)]
+    num = spark.createDataFrame([("A1", tag, "v", None, 20191231, 0, uom, v, None) for tag, uom in groups for v in amounts], NUM_SCHEMA)
+    found = anomalies.fact_value_outliers(num).collect()
+    assert [(r["tag"], r["uom"], r["value"], r["n_values"]) for r in found] == [("Assets", "USD", 115000.0, 8)] * 2
+
+
 def test_drop_below_earlier_runs_is_flagged(spark):
     # Made-up runs: the last but one drops, and one run is stored twice.
     passing = [99, 98, 99, 98, 99, 98, 50, 99]

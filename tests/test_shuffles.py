@@ -4,7 +4,7 @@ import re
 
 from fixtures import tables
 
-from veritab.plans import current, facts, periods, quality, references
+from veritab.plans import anomalies, current, facts, periods, quality, references
 from veritab.plans.tables import NUM_SCHEMA
 
 
@@ -54,3 +54,10 @@ def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
 def test_values_of_a_column_are_moved_without_names_or_rows(spark):
     found = references.column_values(spark.createDataFrame([], NUM_SCHEMA), {"adsh": 0, "ddate": 1})
     assert [f.dataType.simpleString() for f in found.schema] == ["int", "bigint", "bigint", "bigint"]
+
+
+def test_amounts_are_moved_without_what_is_computed_from_them(spark):
+    steps = plan(anomalies.fact_value_outliers(tables(spark)["num"])).splitlines()
+    moved = [below for step, below in zip(steps, steps[1:]) if "Exchange hash" in step and "Project" in below]
+    assert any("adsh" in columns for columns in moved)
+    assert not [columns for columns in moved if "AS cell" in columns or ("adsh" in columns and "AS size" in columns)]

@@ -16,8 +16,9 @@ ROBUST_LIMIT = 3.5
 MAD_SCALE = 0.6745
 # Groups whose median absolute deviation is smaller have no usual range.
 LEAST_MAD = 1e-9
-# Cells per unit in which values are counted before the middle ones are sorted.
-CELLS = 1000
+# Cells per unit in which values are counted before the middle ones are sorted. More of
+# them leave fewer values to sort, but move more counts.
+CELLS = 100
 # A run is judged once so many earlier runs of its series were measured.
 LEAST_EARLIER = 5
 
@@ -32,10 +33,11 @@ def grouped_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     middle are then sorted, so no task sorts a whole group. Of an even number of
     values, the median is the mean of the middle two.
     """
-    celled = df.select(*keys, value, F.floor(F.col(value) * CELLS).alias("cell"))
+    values = df.select(*keys, value)
+    cell = F.floor(F.col(value) * CELLS)
     group = Window.partitionBy(*keys)
     cells = (
-        celled.groupBy(*keys, "cell")
+        values.groupBy(*keys, cell.alias("cell"))
         .agg(F.count("*").alias("n"))
         .withColumn("before", F.sum("n").over(group.orderBy("cell")) - F.col("n"))
         .withColumn("n_values", F.sum("n").over(group))
@@ -44,7 +46,10 @@ def grouped_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .where("before < high and before + n >= low")
         .drop("n")
     )
-    counted = celled.join(cells, [*keys, "cell"]).groupBy(*keys, "cell", "before", "n_values", "low", "high", value).count()
+    # A value's cell is computed where they meet, not moved with it.
+    same = [F.col(f"values.{k}") == F.col(f"cells.{k}") for k in keys] + [cell == F.col("cells.cell")]
+    met = values.alias("values").join(cells.alias("cells"), same).select("cells.*", value)
+    counted = met.groupBy(*keys, "cell", "before", "n_values", "low", "high", value).count()
     last = F.col("before") + F.sum("count").over(Window.partitionBy(*keys, "cell").orderBy(value))
     ranked = counted.withColumn("last", last).withColumn("first", F.col("last") - F.col("count") + 1)
     middle = [F.max(F.when(F.col(rank).between(F.col("first"), F.col("last")), F.col(value))) for rank in ("low", "high")]
@@ -60,12 +65,14 @@ def fact_value_outliers(num: DataFrame) -> DataFrame:
     """
     keys = ["tag", "uom"]
     usable = F.col("tag").isNotNull() & F.col("uom").isNotNull() & (F.col("value") != 0) & (F.abs("value") < float("inf"))
-    sized = num.where(usable).withColumn("size", F.log10(F.abs("value")))
+    size = F.log10(F.abs("value"))
+    amounts = num.where(usable)
+    sized = amounts.select(*keys, size.alias("size"))
     usual = grouped_medians(sized, keys, "size")
-    distances = sized.select(*keys, "size").join(usual, keys).select(*keys, F.abs(F.col("size") - F.col("median")).alias("size"))
+    distances = sized.join(usual, keys).select(*keys, F.abs(F.col("size") - F.col("median")).alias("size"))
     spread = grouped_medians(distances, keys, "size").where(F.col("median") >= LEAST_MAD)
     stats = usual.join(spread.select(*keys, F.col("median").alias("mad")), keys)
-    scored = sized.join(stats, keys).withColumn("robust_z", MAD_SCALE * (F.col("size") - F.col("median")) / F.col("mad"))
+    scored = amounts.join(stats, keys).withColumn("robust_z", MAD_SCALE * (size - F.col("median")) / F.col("mad"))
     return scored.where(F.abs("robust_z") > ROBUST_LIMIT).select(
         "adsh", "tag", "version", "coreg", "ddate", "qtrs", "uom", "value",
         "n_values", F.pow(F.lit(10.0), "median").alias("usual_value"), "robust_z",
