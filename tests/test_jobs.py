@@ -63,6 +63,13 @@ def test_suggestions_of_several_datasets(spark, raw_zone, workdir):
     assert ("numbers", "ddate", "complete") not in found and ("submission", "nciks", "non_negative") not in found
 
 
+def test_text_is_not_read_only_to_find_columns_with_few_values(spark, raw_zone, workdir, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.functions.bitmap_construct_agg", None)  # what such a pass would need
+    got = jobs.suggest_datasets(spark, raw_zone, ("submission",), f"{workdir}/out", run_id="r1")
+    stored = spark.read.options(escape='"').csv(f"{workdir}/out/submission/suggestion/r1")
+    assert rows(stored) == rows(got.select("column_name", "description", "code"))
+
+
 def test_quarantine_parts_every_row(spark, workdir):
     num = tables(spark)["num"]
     clean, held = jobs.quarantine_split(num, suites.number_keys_suite(), f"{workdir}/split")
